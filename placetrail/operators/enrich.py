@@ -122,6 +122,44 @@ def _nearest_index_udf(places: list[tuple]) -> Callable[[Column, Column], Column
     return nearest_index
 
 
+def _nearest_place(
+    events: DataFrame, cities: DataFrame, lat: str, lon: str
+) -> tuple[DataFrame, Callable[[Column], tuple[Column, Column]] | None]:
+    """Add ``_i`` (1-based place index, NULL when none) and ``dist``.
+
+    Also returns a function mapping an index column to (city, timezone)
+    columns, so names can be attached after a shuffle instead of before it.
+    """
+    places = _inline_places(cities)
+    if not places:
+        staged = events.withColumns({"_i": F.lit(None).cast("int"), "dist": F.lit(None).cast("double")})
+        return staged, None
+    p_lat = _json_array_literal([p[3] for p in places], "double")
+    p_lng = _json_array_literal([p[4] for p in places], "double")
+    p_city = _json_array_literal([p[5] for p in places], "string")
+    p_tz = _json_array_literal([p[6] for p in places], "string")
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    nearest_index = _nearest_index_udf(places)
+    staged = events.withColumn("_i", F.when(located, nearest_index(F.col(lat), F.col(lon))))
+    i = F.col("_i")
+    staged = staged.withColumn(
+        "dist", haversine_km(F.col(lat), F.col(lon), F.element_at(p_lat, i), F.element_at(p_lng, i))
+    )
+
+    def names(idx: Column) -> tuple[Column, Column]:
+        return F.element_at(p_city, idx), F.element_at(p_tz, idx)
+
+    return staged, names
+
+
+def _attach_names(df: DataFrame, names, out_cols: list[str]) -> DataFrame:
+    if names is None:
+        city, tz = F.lit(None).cast("string"), F.lit(None).cast("string")
+    else:
+        city, tz = names(F.col("_i"))
+    return df.select(*out_cols, "dist", city.alias("city"), tz.alias("timezone"))
+
+
 def nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``dist`` (km), ``city`` and ``timezone`` of each row's nearest place.
 
@@ -136,29 +174,9 @@ def nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lon: st
     are then looked up and computed by Spark expressions. No join and no
     shuffle: the events stream through a projection.
     """
-    places = _inline_places(cities)
     out_cols = [c for c in events.columns if c not in ("dist", "city", "timezone")]
-    if not places:
-        return events.select(
-            *out_cols,
-            F.lit(None).cast("double").alias("dist"),
-            F.lit(None).cast("string").alias("city"),
-            F.lit(None).cast("string").alias("timezone"),
-        )
-    p_lat = _json_array_literal([p[3] for p in places], "double")
-    p_lng = _json_array_literal([p[4] for p in places], "double")
-    p_city = _json_array_literal([p[5] for p in places], "string")
-    p_tz = _json_array_literal([p[6] for p in places], "string")
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    nearest_index = _nearest_index_udf(places)
-    staged = events.withColumn("_i", F.when(located, nearest_index(F.col(lat), F.col(lon))))
-    i = F.col("_i")
-    return staged.select(
-        *out_cols,
-        haversine_km(F.col(lat), F.col(lon), F.element_at(p_lat, i), F.element_at(p_lng, i)).alias("dist"),
-        F.element_at(p_city, i).alias("city"),
-        F.element_at(p_tz, i).alias("timezone"),
-    )
+    staged, names = _nearest_place(events.select(*out_cols), cities, lat, lon)
+    return _attach_names(staged, names, out_cols)
 
 
 def _located() -> Column:
@@ -191,12 +209,21 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     )
 
 
-def collapse_enriched(enriched: DataFrame) -> DataFrame:
-    """One row per payload from rows that already carry their nearest place.
+def events_city(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """The enriched event table: one row per distinct payload with its place.
+
+    Copies of a payload are all rows with equal ``event`` structs. The
+    survivor is a located copy, then the smallest dist, the earliest date,
+    the smallest event_id; the remaining fields only make the choice total.
+    Copies collapse map-side before the shuffle, which carries the place as
+    a small index; names and zones are attached after it.
 
-    Survivor: a located copy, then the smallest dist, the earliest date, the
-    smallest event_id; the remaining fields only make the choice total.
+    Columns: event_id, event, event_type, lat, lon, date, dist, city,
+    timezone. Every event row is read (no sampling); use
+    :func:`sample_events` first for a cheaper run.
     """
+    base = events.select(*EVENTS_CITY_COLUMNS[:6])
+    staged, names = _nearest_place(base, cities, "lat", "lon")
     survivor = F.min(
         F.struct(
             F.when(_located(), 0).otherwise(1).alias("rank"),
@@ -207,27 +234,15 @@ def collapse_enriched(enriched: DataFrame) -> DataFrame:
             "lat",
             "lon",
             "dist",
-            "city",
-            "timezone",
+            "_i",
         )
     ).alias("s")
-    return (
-        enriched.groupBy(F.xxhash64("event").alias("_h"), "event")
+    collapsed = (
+        staged.groupBy(F.xxhash64("event").alias("_h"), "event")
         .agg(survivor)
-        .select(
-            "s.event_id", "event", "s.event_type", "s.lat", "s.lon", "s.date", "s.dist", "s.city", "s.timezone"
-        )
+        .select("s.event_id", "event", "s.event_type", "s.lat", "s.lon", "s.date", "s.dist", "s._i")
     )
-
-
-def events_city(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """The enriched event table: one row per distinct payload with its place.
-
-    Columns: event_id, event, event_type, lat, lon, date, dist, city,
-    timezone. Every event row is read (no sampling); use
-    :func:`sample_events` first for a cheaper run.
-    """
-    return collapse_enriched(nearest_city(events, cities)).select(*EVENTS_CITY_COLUMNS)
+    return _attach_names(collapsed, names, EVENTS_CITY_COLUMNS[:6])
 
 
 def sample_keep(event_id: Column, fraction: float, seed: int) -> Column:
