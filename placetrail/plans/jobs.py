@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.operators import activity, channels, enrich, events, mobility, places, quality, social
-from placetrail.plans import refresh
+from placetrail.plans import incremental, refresh
 from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, REC_SYS_SCHEMA
 from placetrail.sources.tables import checkpoint_dir, read_cities, read_events, read_table, write_table
 
@@ -370,3 +370,63 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(
         spark, events_path(data_dir), cities_path(data_dir), fresh_folder(spark, "marts"), run_time(spark, data_dir)
     )
+
+
+# Incremental maintenance ---------------------------------------------------
+
+
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_events(spark, delta_path(data_dir))
+
+
+def _initial_marts(spark: SparkSession, data_dir: str, *marts: str) -> str:
+    """A fresh output root with events_city (and the named marts) from geo_events."""
+    root = fresh_folder(spark, "incremental")
+    refresh.build_events_city(spark, events_path(data_dir), cities_path(data_dir), root)
+    if "dm_user" in marts:
+        refresh.build_user_mart(spark, root)
+    if "dm_region" in marts:
+        refresh.build_region_mart(spark, root)
+    return root
+
+
+def events_city_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build events_city from geo_events, merge the next delivery, return the table."""
+    root = _initial_marts(spark, data_dir)
+    path = refresh.table_path(root, "events_city")
+    incremental.merge_delivery(spark, path, _delivery(spark, data_dir), stage_cities(spark, data_dir))
+    return read_table(spark, path, EVENTS_CITY_SCHEMA)
+
+
+def user_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build events_city and dm_user, merge the next delivery, update dm_user."""
+    root = _initial_marts(spark, data_dir, "dm_user")
+    ec_path = refresh.table_path(root, "events_city")
+    changes = incremental.merge_delivery(spark, ec_path, _delivery(spark, data_dir), stage_cities(spark, data_dir))
+    return incremental.update_user_mart(spark, refresh.table_path(root, "dm_user"), ec_path, changes)
+
+
+def region_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build events_city and dm_region, merge the next delivery, update dm_region."""
+    root = _initial_marts(spark, data_dir, "dm_region")
+    ec_path = refresh.table_path(root, "events_city")
+    incremental.merge_delivery(spark, ec_path, _delivery(spark, data_dir), stage_cities(spark, data_dir))
+    return incremental.update_region_mart(spark, refresh.table_path(root, "dm_region"), ec_path)
+
+
+# Delivery dates the backfill job rebuilds: the whole of March 2024.
+BACKFILL_FIRST = _dt.date(2024, 3, 1)
+BACKFILL_LAST = _dt.date(2024, 3, 31)
+
+
+def events_city_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build events_city, then rebuild the March 2024 partitions; return that range."""
+    root = _initial_marts(spark, data_dir)
+    return incremental.backfill_events_city(
+        spark,
+        stage_events(spark, data_dir),
+        stage_cities(spark, data_dir),
+        refresh.table_path(root, "events_city"),
+        BACKFILL_FIRST,
+        BACKFILL_LAST,
+    )
