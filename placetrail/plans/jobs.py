@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from placetrail.operators import activity, channels, enrich, events, mobility, places, quality, social
 from placetrail.plans import incremental, refresh
 from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, REC_SYS_SCHEMA
+from placetrail.streaming import jobs as streaming
 from placetrail.sources.tables import checkpoint_dir, read_cities, read_events, read_table, write_table
 
 EVENTS_FILE = "geo_events.parquet"
@@ -430,3 +431,47 @@ def events_city_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         BACKFILL_FIRST,
         BACKFILL_LAST,
     )
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def stream_source(data_dir: str) -> str:
+    """The event log of ``data_dir`` as a file-stream source.
+
+    The stage table is one Parquet file here, and the file source expects a
+    folder or a glob, so it is given as a one-element glob.
+    """
+    return posixpath.join(data_dir, "{" + EVENTS_FILE + "}")
+
+
+def events_city_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream geo_events into events_city until caught up; return the table."""
+    root = fresh_folder(spark, "stream")
+    table = posixpath.join(root, "events_city")
+    query = streaming.start_events_city(
+        spark, stream_source(data_dir), stage_cities(spark, data_dir), table, posixpath.join(root, "checkpoint")
+    )
+    query.awaitTermination()
+    return read_table(spark, table, EVENTS_CITY_SCHEMA)
+
+
+def city_week_counts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream geo_events into running per-(place, week) counts; return them."""
+    root = fresh_folder(spark, "stream")
+    query = streaming.start_city_week_counts(
+        spark, stream_source(data_dir), stage_cities(spark, data_dir), root, posixpath.join(root, "checkpoint")
+    )
+    query.awaitTermination()
+    return streaming.read_city_week_counts(spark, root)
+
+
+def current_city_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream geo_events into each user's current place; return the table."""
+    root = fresh_folder(spark, "stream")
+    table = posixpath.join(root, "current_city")
+    query = streaming.start_current_city(
+        spark, stream_source(data_dir), stage_cities(spark, data_dir), table, posixpath.join(root, "checkpoint")
+    )
+    query.awaitTermination()
+    return streaming.read_current_city(spark, table)
