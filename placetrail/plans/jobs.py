@@ -64,6 +64,11 @@ def stage_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """events_city for ``data_dir``, written once per session and read back."""
+    return read_table(spark, detail_path(spark, data_dir), EVENTS_CITY_SCHEMA)
+
+
+def detail_path(spark: SparkSession, data_dir: str) -> str:
+    """Where :func:`detail_table` keeps events_city for ``data_dir``."""
     key = (spark.sparkContext.applicationId, data_dir)
     path = _detail_tables.get(key)
     if path is None:
@@ -71,7 +76,7 @@ def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
         enriched = enrich.events_city(stage_events(spark, data_dir), stage_cities(spark, data_dir))
         write_table(enriched, path, ("date",))
         _detail_tables[key] = path
-    return read_table(spark, path, EVENTS_CITY_SCHEMA)
+    return path
 
 
 def run_time(spark: SparkSession, data_dir: str) -> _dt.datetime:
@@ -102,6 +107,7 @@ def events_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write events_city partitioned by date and return it as written."""
     path = posixpath.join(fresh_folder(spark, "events_city"), "events_city")
     refresh.build_events_city(spark, events_path(data_dir), cities_path(data_dir), posixpath.dirname(path))
+    _detail_tables.setdefault((spark.sparkContext.applicationId, data_dir), path)
     return read_table(spark, path, EVENTS_CITY_SCHEMA)
 
 
@@ -169,8 +175,7 @@ def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dm_user from the written events_city and return it as written."""
     root = fresh_folder(spark, "marts")
-    write_table(detail_table(spark, data_dir), refresh.table_path(root, "events_city"), ("date",))
-    refresh.build_user_mart(spark, root)
+    refresh.build_user_mart(spark, root, events_city_path=detail_path(spark, data_dir))
     return refresh.read_mart(spark, root, "dm_user")
 
 
@@ -232,8 +237,7 @@ def monthly_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dm_region partitioned by region_id and return it as written."""
     root = fresh_folder(spark, "marts")
-    write_table(detail_table(spark, data_dir), refresh.table_path(root, "events_city"), ("date",))
-    refresh.build_region_mart(spark, root)
+    refresh.build_region_mart(spark, root, events_city_path=detail_path(spark, data_dir))
     return refresh.read_mart(spark, root, "dm_region")
 
 
@@ -285,9 +289,9 @@ def _write_recs(spark: SparkSession, recs: DataFrame, name: str) -> DataFrame:
 def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dm_rec_sys from the written events_city and dm_user; return it."""
     root = fresh_folder(spark, "marts")
-    write_table(detail_table(spark, data_dir), refresh.table_path(root, "events_city"), ("date",))
-    refresh.build_user_mart(spark, root)
-    refresh.build_recommendations(spark, root, run_time(spark, data_dir))
+    ec_path = detail_path(spark, data_dir)
+    refresh.build_user_mart(spark, root, events_city_path=ec_path)
+    refresh.build_recommendations(spark, root, run_time(spark, data_dir), events_city_path=ec_path)
     return refresh.read_mart(spark, root, "dm_rec_sys")
 
 
