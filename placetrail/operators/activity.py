@@ -11,7 +11,7 @@ grid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.times import local_wall_clock, month_start, parse_utc, week_start
@@ -40,15 +40,27 @@ def last_message_city(events_city: DataFrame) -> DataFrame:
     return latest.select("user_id", F.col("m.city").alias("act_city"), F.col("m.mts").alias("last_message_ts"))
 
 
+def _row_tag() -> Column:
+    """A hash of the short payload fields, to tell apart rows that tie on time and id.
+
+    The message text is left out so that registration lookups never read it.
+    """
+    e = "event."
+    return F.xxhash64(
+        *[F.col(e + f) for f in ("datetime", "message_ts", "message_id", "message_to", "reaction_type", "subscription_channel")],
+        "event_type",
+    )
+
+
 def _registration_key() -> Column:
-    # First row by date, then time with NULL last, then event_id; the payload
-    # hash only makes the choice total.
+    # First row by date, then time with NULL last, then event_id; the tag and
+    # the place only make the choice total.
     return F.struct(
         "date",
         F.col("ts").isNull().alias("no_ts"),
         "ts",
         "event_id",
-        F.xxhash64("event").alias("h"),
+        _row_tag().alias("h"),
         "city",
     )
 
@@ -89,7 +101,7 @@ def events_imputed_city(events_city: DataFrame, require_message: bool = True) ->
     imputed, is_registration.
     """
     rows = actor_rows(events_city).select(
-        "event_id", "user_id", "event_type", "date", "ts", "city", F.xxhash64("event").alias("h")
+        "event_id", "user_id", "event_type", "date", "ts", "city", _row_tag().alias("h")
     )
     users = _user_places(events_city, require_message)
     joined = rows.join(users, "user_id", "inner" if require_message else "left")
@@ -116,34 +128,41 @@ def events_imputed_city(events_city: DataFrame, require_message: bool = True) ->
 def activity_grid(events_city: DataFrame, require_message: bool = True) -> DataFrame:
     """Counts per (region_id, week, month) of kept rows, by type, and registrations.
 
+    One pass over the actor rows groups them by (user, place, week, month)
+    and carries, per group, the type counts, the earliest row (registration
+    candidate) and the latest placed message (last message place
+    candidate). A window over each user's groups (at most places x weeks
+    rows, however active the user) picks the user's registration and last
+    message place; the groups are then imputed and summed per region.
     Columns: region_id, week, month, rows, message, reaction, subscription,
-    user. One row per (region_id, week, month) having a kept row.
+    user.
     """
-    per_user = (
-        actor_rows(events_city)
-        .groupBy("user_id", "city", week_start("date").alias("week"), month_start("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("rows"), *_kind_counts(""))
+    rows = actor_rows(events_city).withColumn("mts", parse_utc(F.col("event.message_ts")))
+    is_last_msg_row = (
+        F.col("event.message_from").isNotNull() & F.col("city").isNotNull() & F.col("mts").isNotNull()
     )
-    users = _user_places(events_city, require_message)
-    how = "inner" if require_message else "left"
+    groups = rows.groupBy(
+        "user_id", "city", week_start("date").alias("week"), month_start("date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *_kind_counts(""),
+        F.min(_registration_key()).alias("reg"),
+        F.max(F.when(is_last_msg_row, F.struct("mts", "event_id", "city"))).alias("lm"),
+    )
+    per_user = Window.partitionBy("user_id")
+    groups = groups.withColumns(
+        {"_reg": F.min("reg").over(per_user), "act_city": F.max("lm").over(per_user)["city"]}
+    )
+    kept = groups if not require_message else groups.where(F.col("act_city").isNotNull())
     region = F.coalesce(F.col("city"), F.col("act_city"))
-    counts = (
-        per_user.join(users.select("user_id", "act_city"), "user_id", how)
-        .where(region.isNotNull())
+    return (
+        kept.where(region.isNotNull())
         .groupBy(region.alias("region_id"), "week", "month")
-        .agg(*[F.sum(c).alias(c) for c in ("rows", *EVENT_KINDS)])
-    )
-    reg_region = F.coalesce(F.col("r.city"), F.col("act_city"))
-    registrations = (
-        users.where(reg_region.isNotNull())
-        .groupBy(
-            reg_region.alias("region_id"),
-            week_start("r.date").alias("week"),
-            month_start("r.date").alias("month"),
+        .agg(
+            *[F.sum(c).alias(c) for c in ("rows", *EVENT_KINDS)],
+            F.count_if(F.col("reg").eqNullSafe(F.col("_reg"))).alias("user"),
         )
-        .agg(F.count(F.lit(1)).alias("user"))
     )
-    return counts.join(registrations, ["region_id", "week", "month"], "left").fillna(0, subset=["user"])
 
 
 def _period_activity(grid: DataFrame, period: str) -> DataFrame:
@@ -173,22 +192,21 @@ def monthly_city_activity(events_city: DataFrame, require_message: bool = True)
 def region_mart(events_city: DataFrame, require_message: bool = True) -> DataFrame:
     """Week and month activity side by side, one row per (region_id, month, week).
 
-    A week spanning two months gives two rows with the same week values.
-    Columns: month, week, region_id, week_* and month_* for message,
-    reaction, subscription and user.
+    The totals are window sums over the small (region, week, month) grid,
+    so the events are read once. A week spanning two months gives two rows
+    with the same week values. Columns: month, week, region_id, week_* and
+    month_* for message, reaction, subscription and user.
     """
     grid = activity_grid(events_city, require_message)
-    keys = grid.select("region_id", "week", "month")
-    return (
-        keys.join(_period_activity(grid, "week"), ["region_id", "week"])
-        .join(_period_activity(grid, "month"), ["region_id", "month"])
-        .select(
-            "month",
-            "week",
-            "region_id",
-            *[f"week_{k}" for k in (*EVENT_KINDS, "user")],
-            *[f"month_{k}" for k in (*EVENT_KINDS, "user")],
-        )
+    by_week = Window.partitionBy("region_id", "week")
+    by_month = Window.partitionBy("region_id", "month")
+    kinds = (*EVENT_KINDS, "user")
+    return grid.select(
+        "month",
+        "week",
+        "region_id",
+        *[F.sum(k).over(by_week).cast("long").alias(f"week_{k}") for k in kinds],
+        *[F.sum(k).over(by_month).cast("long").alias(f"month_{k}") for k in kinds],
     )
 
 

@@ -35,7 +35,7 @@ lmc AS (
 actors AS (SELECT * FROM ecx WHERE user_id IS NOT NULL),
 regrow AS (
   SELECT * FROM (
-    SELECT a.*, row_number() OVER (PARTITION BY user_id ORDER BY date, ts NULLS LAST, event_id, hash(event)) AS rn FROM actors a
+    SELECT a.*, row_number() OVER (PARTITION BY user_id ORDER BY date, ts NULLS LAST, event_id, event.message_id, event.message_to, event.reaction_type, event.subscription_channel) AS rn FROM actors a
   ) WHERE rn = 1
 ),
 imp AS (
