@@ -3,6 +3,7 @@
 from placetrail.functions.geo import (
     EARTH_RADIUS_KM,
     chord_km_for_arc,
+    great_circle_distance,
     haversine_km,
     haversine_sql,
     sql_double,
@@ -22,6 +23,7 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "TIME_TEXT_PATTERN",
     "chord_km_for_arc",
+    "great_circle_distance",
     "haversine_km",
     "haversine_sql",
     "local_wall_clock",

@@ -82,3 +82,16 @@ def chord_km_for_arc(arc_km: float, radius_km: float = EARTH_RADIUS_KM) -> float
     """Chord length of an arc: a pair within ``arc_km`` is within this chord."""
     angle = min(arc_km / radius_km, math.pi)
     return 2.0 * radius_km * math.sin(angle / 2.0)
+
+
+def great_circle_distance(
+    df,
+    lat1: str,
+    lon1: str,
+    lat2: str,
+    lon2: str,
+    out: str = "dist",
+    radius_km: float = EARTH_RADIUS_KM,
+):
+    """Add column ``out``: the great-circle km between two points of each row."""
+    return df.withColumn(out, haversine_km(lat1, lon1, lat2, lon2, radius_km))

@@ -125,6 +125,48 @@ def events_imputed_city(events_city: DataFrame, require_message: bool = True) ->
     )
 
 
+def registration_flags(events_city: DataFrame) -> DataFrame:
+    """Actor rows with ``week``, ``month`` and ``is_registration`` (the user's first row).
+
+    The flag is set before any row is dropped, on exactly the row
+    :func:`user_registrations` picks.
+    """
+    rows = actor_rows(events_city).withColumn("_tag", _row_tag())
+    reg = _registrations_raw(events_city)
+    is_reg = (
+        (F.col("date") == F.col("r.date"))
+        & F.col("ts").eqNullSafe(F.col("r.ts"))
+        & (F.col("event_id") == F.col("r.event_id"))
+        & (F.col("_tag") == F.col("r.h"))
+    )
+    return (
+        rows.join(reg, "user_id", "left")
+        .withColumns(
+            {
+                "week": week_start("date"),
+                "month": month_start("date"),
+                "is_registration": F.coalesce(is_reg, F.lit(False)),
+            }
+        )
+        .drop("r", "_tag")
+    )
+
+
+def impute_city(rows: DataFrame, last_message: DataFrame, require_message: bool = True) -> DataFrame:
+    """Fill a row's missing ``city`` from the user's last message place as ``region_id``.
+
+    With ``require_message`` users absent from ``last_message`` are dropped
+    with all their rows; otherwise only their rows without a place are.
+    """
+    joined = rows.join(
+        last_message.select("user_id", "act_city"), "user_id", "inner" if require_message else "left"
+    )
+    region = F.coalesce(F.col("city"), F.col("act_city"))
+    return joined.where(region.isNotNull()).withColumns(
+        {"region_id": region, "imputed": F.col("city").isNull()}
+    )
+
+
 def activity_grid(events_city: DataFrame, require_message: bool = True) -> DataFrame:
     """Counts per (region_id, week, month) of kept rows, by type, and registrations.
 

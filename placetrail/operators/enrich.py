@@ -19,13 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetrail.functions.geo import EARTH_RADIUS_KM, haversine_km, xyz_km_py
+from placetrail.functions.geo import EARTH_RADIUS_KM, haversine_km, xyz_km, xyz_km_py
+from placetrail.sources.tables import materialize
 from placetrail.functions.times import local_wall_clock
 from placetrail.operators.events import event_time_col
 
 # Largest place table carried inside the plan as a constant. Beyond it the
-# per-event arg-min would dominate the job; a place table that large needs a
-# spatial index join instead.
+# per-event arg-min would dominate the job, and a grid join is used instead.
 MAX_INLINE_PLACES = 20000
 
 # Places whose chord distance is within this many km of the smallest one are
@@ -46,14 +46,13 @@ def usable_places(cities: DataFrame) -> DataFrame:
     )
 
 
-def _inline_places(cities: DataFrame) -> list[tuple[float, float, float, float, float, str, str]]:
-    """The usable places with their Cartesian coordinates, after a size check."""
-    rows = usable_places(cities).limit(MAX_INLINE_PLACES + 1).collect()
-    if len(rows) > MAX_INLINE_PLACES:
-        raise ValueError(
-            f"place table has more than {MAX_INLINE_PLACES} usable rows; "
-            "it is too large to carry inside the plan"
-        )
+def _inline_places(
+    cities: DataFrame, limit: int = MAX_INLINE_PLACES
+) -> list[tuple[float, float, float, float, float, str, str]] | None:
+    """The usable places with their Cartesian coordinates, or None above ``limit``."""
+    rows = usable_places(cities).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
     out = []
     for r in sorted(rows, key=lambda r: (r["city"], r["timezone"])):
         x, y, z = xyz_km_py(r["lat"], r["lng"])
@@ -122,15 +121,97 @@ def _nearest_index_udf(places: list[tuple]) -> Callable[[Column, Column], Column
     return nearest_index
 
 
-def _nearest_place(
+# Cube sides (km) of the place grid used when the place table is too large
+# to inline; the last level covers the whole globe.
+GRID_LEVELS_KM = (10.0, 80.0, 640.0, 5120.0, 40960.0)
+
+_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+
+
+def _cells(x: Column, y: Column, z: Column, size: float) -> list[Column]:
+    return [F.floor(c / size).cast("long") for c in (x, y, z)]
+
+
+def _nearest_place_grid(
     events: DataFrame, cities: DataFrame, lat: str, lon: str
+) -> tuple[DataFrame, Callable[[Column], tuple[Column, Column]]]:
+    """Nearest place for a place table too large to inline: a multi-level grid join.
+
+    Distinct event positions are matched to places in the 27 cubes around
+    them, first with small cubes; a position whose nearest candidate lies
+    within the cube side is settled (every closer place would be in those
+    cubes), the others move to the next, coarser level, the last of which
+    spans the globe. Each level is an equi-join on cube coordinates, and the
+    settled positions are joined back to the events.
+    """
+    px, py, pz = xyz_km("lat", "lng")
+    places = usable_places(cities).select(
+        F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"), "city", "timezone", px.alias("px"), py.alias("py"), pz.alias("pz")
+    )
+    ex, ey, ez = xyz_km("_lat", "_lon")
+    pending = (
+        events.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        .select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
+        .distinct()
+        .withColumns({"ex": ex, "ey": ey, "ez": ez})
+    )
+    offsets = F.explode(
+        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS])
+    )
+    settled = []
+    for size in GRID_LEVELS_KM:
+        pc = _cells(F.col("px"), F.col("py"), F.col("pz"), size)
+        around = places.select("*", offsets.alias("o")).select(
+            "p_lat", "p_lng", "city", "timezone", "px", "py", "pz",
+            (pc[0] + F.col("o.a")).alias("cx"), (pc[1] + F.col("o.b")).alias("cy"), (pc[2] + F.col("o.c")).alias("cz"),
+        )
+        ec = _cells(F.col("ex"), F.col("ey"), F.col("ez"), size)
+        keyed = pending.withColumns({"cx": ec[0], "cy": ec[1], "cz": ec[2]})
+        chord2 = (
+            (F.col("px") - F.col("ex")) ** 2 + (F.col("py") - F.col("ey")) ** 2 + (F.col("pz") - F.col("ez")) ** 2
+        )
+        found = materialize(
+            keyed.join(around, ["cx", "cy", "cz"])
+            .where(chord2 <= size * size)
+            .groupBy("_lat", "_lon")
+            .agg(
+                F.min(
+                    F.struct(
+                        haversine_km(F.col("_lat"), F.col("_lon"), F.col("p_lat"), F.col("p_lng")).alias("dist"),
+                        F.struct("city", "timezone").alias("place"),
+                    )
+                ).alias("w")
+            )
+        )
+        settled.append(found)
+        pending = materialize(pending.join(found.select("_lat", "_lon"), ["_lat", "_lon"], "left_anti"))
+    nearest = settled[0]
+    for part in settled[1:]:
+        nearest = nearest.unionByName(part)
+    staged = events.join(
+        nearest, (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), "left"
+    ).select(*events.columns, F.col("w.place").alias("_i"), F.col("w.dist").alias("dist"))
+
+    def names(place: Column) -> tuple[Column, Column]:
+        return place["city"], place["timezone"]
+
+    return staged, names
+
+
+def _nearest_place(
+    events: DataFrame, cities: DataFrame, lat: str, lon: str, max_inline_places: int = MAX_INLINE_PLACES
 ) -> tuple[DataFrame, Callable[[Column], tuple[Column, Column]] | None]:
-    """Add ``_i`` (1-based place index, NULL when none) and ``dist``.
+    """Add ``_i`` (a place key, NULL when none) and ``dist``.
 
-    Also returns a function mapping an index column to (city, timezone)
+    Also returns a function mapping the key column to (city, timezone)
     columns, so names can be attached after a shuffle instead of before it.
+    Keys order like (city, timezone). A place table of at most
+    ``max_inline_places`` usable rows is inlined (key: 1-based index);
+    a larger one is matched with a grid join (key: the place struct).
     """
-    places = _inline_places(cities)
+    places = _inline_places(cities, max_inline_places)
+    if places is None:
+        return _nearest_place_grid(events, cities, lat, lon)
     if not places:
         staged = events.withColumns({"_i": F.lit(None).cast("int"), "dist": F.lit(None).cast("double")})
         return staged, None
@@ -160,7 +241,13 @@ def _attach_names(df: DataFrame, names, out_cols: list[str]) -> DataFrame:
     return df.select(*out_cols, "dist", city.alias("city"), tz.alias("timezone"))
 
 
-def nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+def nearest_city(
+    events: DataFrame,
+    cities: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    max_inline_places: int = MAX_INLINE_PLACES,
+) -> DataFrame:
     """Add ``dist`` (km), ``city`` and ``timezone`` of each row's nearest place.
 
     Every input row is kept. The nearest place is the one with the smallest
@@ -175,7 +262,7 @@ def nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lon: st
     shuffle: the events stream through a projection.
     """
     out_cols = [c for c in events.columns if c not in ("dist", "city", "timezone")]
-    staged, names = _nearest_place(events.select(*out_cols), cities, lat, lon)
+    staged, names = _nearest_place(events.select(*out_cols), cities, lat, lon, max_inline_places)
     return _attach_names(staged, names, out_cols)
 
 
@@ -209,7 +296,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     )
 
 
-def events_city(events: DataFrame, cities: DataFrame) -> DataFrame:
+def events_city(events: DataFrame, cities: DataFrame, max_inline_places: int = MAX_INLINE_PLACES) -> DataFrame:
     """The enriched event table: one row per distinct payload with its place.
 
     Copies of a payload are all rows with equal ``event`` structs. The
@@ -223,7 +310,7 @@ def events_city(events: DataFrame, cities: DataFrame) -> DataFrame:
     :func:`sample_events` first for a cheaper run.
     """
     base = events.select(*EVENTS_CITY_COLUMNS[:6])
-    staged, names = _nearest_place(base, cities, "lat", "lon")
+    staged, names = _nearest_place(base, cities, "lat", "lon", max_inline_places)
     survivor = F.min(
         F.struct(
             F.when(_located(), 0).otherwise(1).alias("rank"),
@@ -269,6 +356,11 @@ def events_city_sampled(events: DataFrame, cities: DataFrame, fraction: float =
     return events_city(sample_events(events, fraction, seed), cities)
 
 
+def local_time(df: DataFrame, ts: str = "ts", zone: str = "timezone", out: str = "local_time") -> DataFrame:
+    """Add column ``out``: the wall-clock time of UTC ``ts`` in the per-row zone."""
+    return df.withColumn(out, local_wall_clock(ts, zone))
+
+
 def event_local_time(events_city_df: DataFrame) -> DataFrame:
     """Local wall-clock time of each enriched event in its place's zone.
 

@@ -18,6 +18,8 @@ def city_distances(cities: DataFrame) -> DataFrame:
     Columns: city_a, city_b, km.
     """
     places = _inline_places(cities)
+    if places is None:
+        raise ValueError("place table too large for all-pairs distances")
     others = F.arrays_zip(
         _json_array_literal([p[5] for p in places], "string").alias("city"),
         _json_array_literal([p[3] for p in places], "double").alias("lat"),

@@ -126,6 +126,23 @@ def pairs_within(
     )
 
 
+def nearby_pairs(pairs: DataFrame, positions: DataFrame, max_km: float = 1.0) -> DataFrame:
+    """Keep the (user_left, user_right) pairs whose positions are at most ``max_km`` apart.
+
+    For a given pair list; recommendations instead search space first with
+    :func:`pairs_within`, which never builds the unfiltered pairs.
+    """
+    left = positions.select(F.col("user_id").alias("user_left"), F.col("lat").alias("l_lat"), F.col("lon").alias("l_lon"))
+    right = positions.select(F.col("user_id").alias("user_right"), F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"))
+    km = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
+    return (
+        pairs.join(left, "user_left")
+        .join(right, "user_right")
+        .where(km <= F.lit(float(max_km)))
+        .drop("l_lat", "l_lon", "r_lat", "r_lon")
+    )
+
+
 def nearby_users(positions: DataFrame, max_km: float = 1.0) -> DataFrame:
     """All unordered pairs of users whose positions are at most ``max_km`` apart.
 

@@ -72,3 +72,18 @@ def test_sample_is_repeatable_and_monotone(spark):
     assert small <= large
     n, f = 20000, 0.05
     assert abs(len(small) - n * f) <= 4 * (n * f * (1 - f)) ** 0.5
+
+
+def test_grid_fallback_matches_inline_places(spark):
+    import os
+
+    from placetrail.sources import read_cities, read_events
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ev = read_events(spark, f"{d}/geo_events.parquet")
+    ci = read_cities(spark, f"{d}/geo_cities.parquet")
+    inline = enrich.events_city(ev, ci)
+    grid = enrich.events_city(ev, ci, max_inline_places=0)
+    cols = ["event_id", "event", "date", "city", "timezone", F.round("dist", 6).alias("d")]
+    assert inline.select(*cols).exceptAll(grid.select(*cols)).count() == 0
+    assert grid.select(*cols).exceptAll(inline.select(*cols)).count() == 0

@@ -113,3 +113,30 @@ def test_users_without_placed_message_dropped_by_default(spark):
     ec = enrich.events_city(R.events(spark, rows), R.cities(spark, PLACES))
     assert activity.region_mart(ec).count() == 0
     assert activity.region_mart(ec, require_message=False).first()["week_reaction"] == 1
+
+
+def test_registration_flags_one_per_user_and_helpers(spark):
+    import os
+
+    from placetrail.functions import great_circle_distance
+    from placetrail.operators.channels import channel_memberships
+    from placetrail.operators.mobility import user_mart
+    from placetrail.sources import read_cities, read_events
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ec = enrich.events_city(read_events(spark, f"{d}/geo_events.parquet"), read_cities(spark, f"{d}/geo_cities.parquet"))
+    flags = activity.registration_flags(ec)
+    per_user = flags.groupBy("user_id").agg(F.count_if("is_registration").alias("n"))
+    assert per_user.where("n <> 1").count() == 0
+    imputed = activity.impute_city(flags, activity.last_message_city(ec))
+    direct = activity.events_imputed_city(ec)
+    assert imputed.count() == direct.count()
+    pos = social.last_position(ec)
+    cand = social.candidate_pairs(channel_memberships(ec), user_mart(ec))
+    near = social.nearby_pairs(cand, pos).select("user_left", "user_right")
+    grid = social.pairs_within(
+        pos.join(user_mart(ec).select("user_id", "act_city"), "user_id"), 1.0, same=("act_city",)
+    ).select("user_left", "user_right")
+    assert near.exceptAll(grid).count() == 0
+    one = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
+    assert round(great_circle_distance(one, "a", "b", "c", "d").first()["dist"], 3) == 111.195
