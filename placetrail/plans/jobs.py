@@ -135,9 +135,15 @@ def city_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the failing rows to a quarantine table and return them."""
-    path = posixpath.join(fresh_folder(spark, "quarantine"), "invalid_events")
-    write_table(quality.invalid_events(stage_events(spark, data_dir)), path)
+    """Quarantine failing rows, enrich only the valid ones, return the quarantine.
+
+    The enriched valid rows are written as events_city beside the
+    quarantine table.
+    """
+    root = fresh_folder(spark, "quarantine")
+    path = posixpath.join(root, "invalid_events")
+    valid = quality.quarantine(stage_events(spark, data_dir), path)
+    write_table(enrich.events_city(valid, stage_cities(spark, data_dir)), posixpath.join(root, "events_city"), ("date",))
     return spark.read.parquet(path)
 
 

@@ -87,3 +87,18 @@ def test_grid_fallback_matches_inline_places(spark):
     cols = ["event_id", "event", "date", "city", "timezone", F.round("dist", 6).alias("d")]
     assert inline.select(*cols).exceptAll(grid.select(*cols)).count() == 0
     assert grid.select(*cols).exceptAll(inline.select(*cols)).count() == 0
+
+
+def test_quarantine_splits_rows(spark, scratch_dir):
+    import os
+
+    from placetrail.operators import quality
+    from placetrail.sources import read_events
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ev = read_events(spark, f"{d}/geo_events.parquet")
+    valid = quality.quarantine(ev, os.path.join(scratch_dir, "q"))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "q"))
+    assert valid.count() + bad.count() == ev.count()
+    assert bad.count() == quality.invalid_events(ev).count() > 0
+    assert quality.invalid_events(valid).count() == 0
