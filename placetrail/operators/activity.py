@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.times import local_wall_clock, month_start, parse_utc, week_start
-from placetrail.operators.events import actor_rows, placed_rows
+from placetrail.operators.events import actor_col, actor_rows, placed_rows
 
 EVENT_KINDS = ("message", "reaction", "subscription")
 
@@ -347,8 +347,6 @@ def daily_city_activity(events_city: DataFrame) -> DataFrame:
 
     Columns: region_id, date, messages, reactions, subscriptions, users.
     """
-    from placetrail.operators.events import actor_col
-
     rows = events_city.where(F.col("city").isNotNull()).withColumn("user_id", actor_col())
     return rows.groupBy(F.col("city").alias("region_id"), "date").agg(
         F.count_if(F.col("event_type") == "message").alias("messages"),

@@ -54,10 +54,6 @@ def channel_weekly_new_members(events: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_payloads(events: DataFrame) -> DataFrame:
-    return events.select("event").distinct()
-
-
 def message_edges(events: DataFrame) -> DataFrame:
     """Distinct unordered pairs of different users with a message between them.
 

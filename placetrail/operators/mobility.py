@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km
 from placetrail.functions.times import local_wall_clock, utc_day
-from placetrail.operators.events import placed_rows
+from placetrail.operators.events import placed_rows, with_actor_and_time
 from placetrail.operators.sequence import DEFAULT_HOT_ROWS, with_previous
 
 DEFAULT_HOME_DAYS = 27
@@ -249,8 +249,6 @@ def implausible_moves(
     km > ``max_kmh`` * hours, so a jump with no elapsed time counts.
     Columns: user_id, from_event_id, to_event_id, from_ts, to_ts, km.
     """
-    from placetrail.operators.events import with_actor_and_time
-
     rows = (
         with_actor_and_time(events_city)
         .where(

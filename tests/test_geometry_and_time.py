@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from placetrail.functions import haversine_km, local_wall_clock, parse_utc
 

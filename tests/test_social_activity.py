@@ -1,5 +1,4 @@
 import datetime as dt
-import itertools
 import random
 
 from pyspark.sql import functions as F
