@@ -12,6 +12,7 @@ from placetrail.functions.geo import (
 )
 from placetrail.functions.times import (
     TIME_TEXT_PATTERN,
+    epoch_micros,
     local_wall_clock,
     month_start,
     parse_utc,
@@ -23,6 +24,7 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "TIME_TEXT_PATTERN",
     "chord_km_for_arc",
+    "epoch_micros",
     "great_circle_distance",
     "haversine_km",
     "haversine_sql",

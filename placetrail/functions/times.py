@@ -48,3 +48,9 @@ def local_wall_clock(ts_utc: Column | str, zone: Column | str) -> Column:
     half-hour and 45-minute offsets) and returns a zone-less timestamp.
     """
     return F.convert_timezone(F.lit("UTC"), _col(zone), _col(ts_utc))
+
+
+def epoch_micros(ts_ntz: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts_ntz))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km
-from placetrail.functions.times import local_wall_clock, utc_day
+from placetrail.functions.times import epoch_micros, local_wall_clock, utc_day
 from placetrail.operators.events import placed_rows, with_actor_and_time
 from placetrail.operators.sequence import DEFAULT_HOT_ROWS, with_previous
 
@@ -261,7 +261,7 @@ def implausible_moves(
     )
     pairs = with_previous(rows, "user_id", "ts", ["event_id", "lat", "lon"], ["event_id", "ts", "lat", "lon"], hot_rows)
     km = haversine_km("prev_lat", "prev_lon", "lat", "lon")
-    hours = (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("prev_ts").cast("timestamp"))) / 3.6e9
+    hours = (epoch_micros("ts") - epoch_micros("prev_ts")) / 3.6e9
     return (
         pairs.where(F.col("prev_event_id").isNotNull() | F.col("prev_ts").isNotNull())
         .withColumns({"km": km, "_h": hours})

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetrail.functions.times import epoch_micros
+
 # Rows above which one key is split into time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
 
@@ -39,7 +41,7 @@ def with_previous(
     whatever the key sizes.
     """
     order = [time_col, *tiebreak]
-    secs = F.unix_micros(F.col(time_col).cast("timestamp")) / 1_000_000
+    secs = epoch_micros(time_col) / 1_000_000
     stats = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))

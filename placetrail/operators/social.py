@@ -164,7 +164,7 @@ def exclude_contacts(pairs: DataFrame, events: DataFrame) -> DataFrame:
 def _run_time(processed_at: _dt.datetime | None) -> Column:
     if processed_at is None:
         processed_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(processed_at).cast("timestamp_ntz")
+    return F.lit(processed_at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def friend_recommendations(

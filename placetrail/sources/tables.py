@@ -7,6 +7,7 @@ overwrite, so a rerun replaces the previous output instead of adding to it.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or a folder already set on the
     SparkContext). Jobs that cut lineage use it, because a folder on one
-    machine would vanish with that machine's executor.
+    machine would vanish with that machine's executor. Only a local-mode
+    session, whose executors all run on this machine, gets a fresh local
+    folder when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -77,9 +80,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="placetrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
