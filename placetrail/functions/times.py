@@ -18,12 +18,11 @@ def parse_utc(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS[.ffffff]`` as a UTC ``timestamp_ntz``.
 
     Text of any other shape, and impossible dates or clock times such as
-    ``2024-02-30 25:61:00``, give NULL rather than an error.
+    ``2024-02-30 25:61:00``, give NULL rather than an error. No zone is
+    involved, so clock changes of the session's zone have no effect.
     """
     text = _col(text)
-    return F.when(
-        text.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    ).cast("timestamp_ntz")
+    return F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -19,6 +19,9 @@ from placetrail.operators.events import actor_col, actor_rows, placed_rows
 
 EVENT_KINDS = ("message", "reaction", "subscription")
 
+# Tasks over which the rows of one user are spread when they meet the user's own data.
+USER_PARTS = 16
+
 
 def _kind_counts(prefix: str) -> list[Column]:
     return [F.count_if(F.col("event_type") == k).alias(f"{prefix}{k}") for k in EVENT_KINDS]
@@ -104,7 +107,10 @@ def events_imputed_city(events_city: DataFrame, require_message: bool = True) ->
         "event_id", "user_id", "event_type", "date", "ts", "city", _row_tag().alias("h")
     )
     users = _user_places(events_city, require_message)
-    joined = rows.join(users, "user_id", "inner" if require_message else "left")
+    # One user may have a tenth of all rows: they meet one copy of the user in each of several tasks.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(USER_PARTS)))
+    users = users.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(USER_PARTS - 1).cast("long"))))
+    joined = rows.join(users, ["user_id", "part"], "inner" if require_message else "left")
     region = F.coalesce(F.col("city"), F.col("act_city"))
     is_reg = (
         (F.col("date") == F.col("r.date"))

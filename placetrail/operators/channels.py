@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.functions.times import week_start
+from placetrail.operators.events import row_digest
 from placetrail.operators.mobility import rank_with_ties
 
 
@@ -73,8 +74,9 @@ def message_contacts(events: DataFrame) -> DataFrame:
     Columns: user_a, user_b, a_to_b, b_to_a.
     """
     f, t = F.col("event.message_from"), F.col("event.message_to")
-    payloads = events.where(f.isNotNull() & t.isNotNull() & (f != t)).select("event").distinct()
-    pf, pt = F.col("event.message_from"), F.col("event.message_to")
+    messages = events.where(f.isNotNull() & t.isNotNull() & (f != t))
+    payloads = messages.select(f.alias("sender"), t.alias("recipient"), row_digest("event").alias("payload")).distinct()
+    pf, pt = F.col("sender"), F.col("recipient")
     return (
         payloads.select(
             F.least(pf, pt).alias("user_a"),
@@ -93,10 +95,10 @@ def top_senders(events: DataFrame, k: int = 100) -> DataFrame:
     """
     msgs = (
         events.where((F.col("event_type") == "message") & F.col("event.message_from").isNotNull())
-        .select("event")
+        .select(F.col("event.message_from").alias("user_id"), F.col("event.message_to").alias("recipient"), row_digest("event").alias("payload"))
         .distinct()
     )
-    per_sender = msgs.groupBy(F.col("event.message_from").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("event.message_to").alias("recipients")
+    per_sender = msgs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("recipient").alias("recipients")
     )
     return rank_with_ties(per_sender, "messages", k).select("user_id", "messages", "recipients", "rank")

@@ -33,8 +33,8 @@ MAX_INLINE_PLACES = 20000
 # cannot change the winner or its tie-break.
 _CHORD_SLACK_KM = 1e-6
 
-# Rows per vectorised distance block inside one Arrow batch.
-_CHUNK_ROWS = 2048
+# Distances computed at once inside one Arrow batch, whatever the number of places.
+_BLOCK_DISTANCES = 400_000
 
 EVENTS_CITY_COLUMNS = ["event_id", "event", "event_type", "lat", "lon", "date", "dist", "city", "timezone"]
 
@@ -76,6 +76,7 @@ def _nearest_index_udf(places: list[tuple]) -> Callable[[Column, Column], Column
     winning exact ties.
     """
     xyz = np.array([p[:3] for p in places], dtype=np.float64)
+    block_rows = max(1, _BLOCK_DISTANCES // len(places))
     plat = np.radians(np.array([p[3] for p in places], dtype=np.float64))
     plng = np.array([p[4] for p in places], dtype=np.float64)
 
@@ -94,8 +95,8 @@ def _nearest_index_udf(places: list[tuple]) -> Callable[[Column, Column], Column
             axis=1,
         )
         ok = np.isfinite(pts).all(axis=1)
-        for start in range(0, la.shape[0], _CHUNK_ROWS):
-            sl = slice(start, start + _CHUNK_ROWS)
+        for start in range(0, la.shape[0], block_rows):
+            sl = slice(start, start + block_rows)
             rows = np.nonzero(ok[sl])[0] + start
             if rows.size == 0:
                 continue

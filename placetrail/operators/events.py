@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from placetrail.functions.times import parse_utc
 
 
+def row_digest(*columns: str) -> Column:
+    """A 256-bit digest of the columns, equal for equal values; stands in for wide rows in a shuffle."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
+
+
 def actor_col() -> Column:
     """The acting user: sender, reacting user or subscriber, whichever is set."""
     return F.coalesce(F.col("event.message_from"), F.col("event.reaction_from"), F.col("event.user"))

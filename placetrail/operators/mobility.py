@@ -221,7 +221,7 @@ def top_travelers(events_city: DataFrame, k: int = 100, hot_rows: int = DEFAULT_
     users are joined back to the ranks they reach.
     Columns: user_id, travel_count, rank.
     """
-    counts = travel_history(events_city, hot_rows=hot_rows).select("user_id", "travel_count")
+    counts = visit_starts(events_city, hot_rows=hot_rows).groupBy("user_id").agg(F.count(F.lit(1)).alias("travel_count"))
     return rank_with_ties(counts, "travel_count", k).select("user_id", "travel_count", "rank")
 
 

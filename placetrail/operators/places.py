@@ -6,32 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km
-from placetrail.operators.enrich import _inline_places, _json_array_literal
+from placetrail.operators.enrich import usable_places
 
 
 def city_distances(cities: DataFrame) -> DataFrame:
     """Great-circle km between every ordered pair of distinct usable places.
 
-    The output is quadratic in the place table by definition. The table is
-    size-checked and carried as a constant array (as for nearest-place
-    assignment); each place row explodes it, so no join is planned.
+    The output is quadratic in the place table by definition.
     Columns: city_a, city_b, km.
     """
-    places = _inline_places(cities)
-    if places is None:
-        raise ValueError("place table too large for all-pairs distances")
-    others = F.arrays_zip(
-        _json_array_literal([p[5] for p in places], "string").alias("city"),
-        _json_array_literal([p[3] for p in places], "double").alias("lat"),
-        _json_array_literal([p[4] for p in places], "double").alias("lng"),
-    )
-    base = cities.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("city", "lat", "lng")
-    return (
-        base.select("city", "lat", "lng", F.explode(others).alias("o"))
-        .where(F.col("city") != F.col("o.city"))
-        .select(
-            F.col("city").alias("city_a"),
-            F.col("o.city").alias("city_b"),
-            haversine_km("lat", "lng", "o.lat", "o.lng").alias("km"),
-        )
-    )
+    a = usable_places(cities).select(F.col("city").alias("city_a"), F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"))
+    b = usable_places(cities).select(F.col("city").alias("city_b"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"))
+    km = haversine_km("lat_a", "lng_a", "lat_b", "lng_b")
+    return a.join(b, F.col("city_a") != F.col("city_b")).select("city_a", "city_b", km.alias("km"))

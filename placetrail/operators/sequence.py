@@ -3,10 +3,10 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; a single automated user with a third of all rows would then sort
 and hold that third in one task. Here keys with more than ``hot_rows`` rows
-are split into time buckets of about ``hot_rows`` rows each, ``lag`` runs per
-(key, bucket), and the first row of each bucket takes its predecessor from
-the last row of the previous non-empty bucket. Bucket summaries are small
-(one row per bucket of a hot key), so they are joined back by broadcast.
+are split at quantiles of their own times, so a burst is split as well as a
+steady stream. ``lag`` runs per (key, bucket), and the first row of each bucket
+takes its predecessor from the last row of the previous non-empty bucket. All
+keys take the same path; those that are not hot have one bucket.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from placetrail.functions.times import epoch_micros
 # Rows above which one key is split into time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
 
-# Largest number of bucket summaries joined back by broadcast.
-MAX_BROADCAST_BUCKETS = 2_000_000
+# Buckets of a hot key.
+HOT_BUCKETS = 256
 
 
 def with_previous(
@@ -41,30 +41,17 @@ def with_previous(
     whatever the key sizes.
     """
     order = [time_col, *tiebreak]
-    secs = epoch_micros(time_col) / 1_000_000
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
-        .where(F.col("_n") > hot_rows)
-        .select(
-            key,
-            "_t0",
-            ((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / hot_rows) + 1e-6).alias("_width"),
-        )
-    )
-    hot_count = stats.count()
-    if hot_count == 0:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
-
-    # At most total_rows / hot_rows keys are hot, so this side is small.
-    hot = F.broadcast(stats)
-    staged = df.join(hot, key, "left").withColumn(
-        "_b",
-        F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-            F.floor((secs - F.col("_t0")) / F.col("_width")).cast("long") + 1
-        ),
+    at = epoch_micros(time_col)
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(key)
+    shares = F.array(*[F.lit(i / HOT_BUCKETS) for i in range(1, HOT_BUCKETS)])
+    limits = (
+        df.select(key, at.alias("_at"))
+        .join(hot, key, "left_semi")
+        .groupBy(key)
+        .agg(F.array_distinct(F.percentile_approx("_at", shares, F.lit(4 * HOT_BUCKETS))).alias("_limits"))
     )
+    bucket = F.size(F.filter("_limits", lambda limit: limit < at)) + 1
+    staged = df.join(limits, key, "left").withColumn("_b", F.when(F.col("_limits").isNull(), F.lit(0)).otherwise(bucket))
     w = Window.partitionBy(key, "_b").orderBy(*order)
     staged = staged.withColumns(
         {**{f"_lag_{c}": F.lag(c).over(w) for c in carry}, "_head": F.row_number().over(w) == 1}
@@ -75,13 +62,10 @@ def with_previous(
         .agg(F.max(F.struct(*dict.fromkeys([*order, *carry]))).alias("_last"))
     )
     wb = Window.partitionBy(key).orderBy("_b")
-    prev_last = last.select(key, "_b", F.lag("_last").over(wb).alias("_prev_last"))
-    buckets = prev_last.count() if hot_count else 0
-    joined_side = F.broadcast(prev_last) if buckets <= MAX_BROADCAST_BUCKETS else prev_last
-    staged = staged.join(joined_side, [key, "_b"], "left")
+    staged = staged.join(last.select(key, "_b", F.lag("_last").over(wb).alias("_prev_last")), [key, "_b"], "left")
 
     def pick(c: str) -> Column:
         return F.when(F.col("_head") & (F.col("_b") > 0), F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
 
     out = staged.withColumns({f"prev_{c}": pick(c) for c in carry})
-    return out.drop("_t0", "_width", "_b", "_head", "_prev_last", *[f"_lag_{c}" for c in carry])
+    return out.drop("_limits", "_b", "_head", "_prev_last", *[f"_lag_{c}" for c in carry])

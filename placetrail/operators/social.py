@@ -75,13 +75,12 @@ def pairs_within(
     column as ``l_<c>`` and ``r_<c>``.
     """
     size = _cell_size(max_km)
-    cells = _with_cell(points.select("user_id", "lat", "lon", *same, *payload), size)
+    cells = _with_cell(points.select("user_id", "lat", "lon", *same), size)
     left = cells.select(
         F.col("user_id").alias("user_left"),
         F.col("lat").alias("l_lat"),
         F.col("lon").alias("l_lon"),
         *[F.col(c).alias(f"k_{c}") for c in same],
-        *[F.col(c).alias(f"l_{c}") for c in payload],
         "_cx",
         "_cy",
         "_cz",
@@ -94,7 +93,6 @@ def pairs_within(
         F.col("lat").alias("r_lat"),
         F.col("lon").alias("r_lon"),
         *[F.col(c).alias(f"k_{c}") for c in same],
-        *[F.col(c).alias(f"r_{c}") for c in payload],
         "_cx",
         "_cy",
         "_cz",
@@ -104,7 +102,6 @@ def pairs_within(
         "r_lat",
         "r_lon",
         *[f"k_{c}" for c in same],
-        *[f"r_{c}" for c in payload],
         (F.col("_cx") + F.col("o.dx")).alias("_cx"),
         (F.col("_cy") + F.col("o.dy")).alias("_cy"),
         (F.col("_cz") + F.col("o.dz")).alias("_cz"),
@@ -112,18 +109,17 @@ def pairs_within(
     keys = ["_cx", "_cy", "_cz", *[f"k_{c}" for c in same]]
     joined = left.join(right, keys).where(F.col("user_left") < F.col("user_right"))
     km = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
-    return (
+    near = (
         joined.withColumn("km", km)
         .where(F.col("km") <= F.lit(float(max_km)))
-        .select(
-            "user_left",
-            "user_right",
-            "km",
-            *[F.col(f"k_{c}").alias(c) for c in same],
-            *[f"l_{c}" for c in payload],
-            *[f"r_{c}" for c in payload],
-        )
+        .select("user_left", "user_right", "km", *[F.col(f"k_{c}").alias(c) for c in same])
     )
+    if not payload:
+        return near
+    # Wide columns join the pairs found, not the 27 copies of every position.
+    for user, side in (("user_left", "l"), ("user_right", "r")):
+        near = near.join(points.select(F.col("user_id").alias(user), *[F.col(c).alias(f"{side}_{c}") for c in payload]), user)
+    return near
 
 
 def nearby_pairs(pairs: DataFrame, positions: DataFrame, max_km: float = 1.0) -> DataFrame:

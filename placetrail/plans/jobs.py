@@ -34,7 +34,7 @@ CITIES_FILE = "geo_cities.parquet"
 # Seed of the repeatable sample used by the sampled enrichment job.
 SAMPLE_SEED = 42
 
-_detail_tables: dict[tuple[str, str], str] = {}
+_detail_tables: dict[tuple, str] = {}
 
 
 def events_path(data_dir: str) -> str:
@@ -62,6 +62,13 @@ def stage_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cities(spark, cities_path(data_dir))
 
 
+def _detail_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Session, folder and the stage files with their modification times, so new files mean a new table."""
+    files = stage_events(spark, data_dir).select("_metadata.file_path", "_metadata.file_modification_time")
+    files = files.union(stage_cities(spark, data_dir).select("_metadata.file_path", "_metadata.file_modification_time"))
+    return spark.sparkContext.applicationId, data_dir, frozenset(map(tuple, files.distinct().collect()))
+
+
 def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """events_city for ``data_dir``, written once per session and read back."""
     return read_table(spark, detail_path(spark, data_dir), EVENTS_CITY_SCHEMA)
@@ -69,7 +76,7 @@ def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_path(spark: SparkSession, data_dir: str) -> str:
     """Where :func:`detail_table` keeps events_city for ``data_dir``."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _detail_key(spark, data_dir)
     path = _detail_tables.get(key)
     if path is None:
         path = posixpath.join(fresh_folder(spark, "detail"), "events_city")
@@ -107,7 +114,7 @@ def events_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write events_city partitioned by date and return it as written."""
     path = posixpath.join(fresh_folder(spark, "events_city"), "events_city")
     refresh.build_events_city(spark, events_path(data_dir), cities_path(data_dir), posixpath.dirname(path))
-    _detail_tables.setdefault((spark.sparkContext.applicationId, data_dir), path)
+    _detail_tables.setdefault(_detail_key(spark, data_dir), path)
     return read_table(spark, path, EVENTS_CITY_SCHEMA)
 
 

@@ -7,10 +7,14 @@ overwrite, so a rerun replaces the previous output instead of adding to it.
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placetrail.sources.schemas import CITIES_SCHEMA, EVENTS_SCHEMA
@@ -65,6 +69,57 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Make the partitions ``values`` of ``path`` hold exactly the rows of ``df``.
+
+    ``df`` must not read from ``path`` any more and has rows of those
+    partitions only. A partition that gets no row is left empty, where a
+    dynamic overwrite would leave its old rows.
+    """
+    spark = df.sparkSession
+    with_rows = {r[0] for r in df.select(column).distinct().collect()}
+    emptied = [v for v in values if v not in with_rows]
+    if with_rows:
+        overwrite_partitions(df, path, (column,))
+    if emptied:
+        is_emptied = reduce(lambda a, b: a | b, [F.col(column).eqNullSafe(F.lit(v)) for v in emptied])
+        old = spark.read.schema(df.schema).parquet(path).where(is_emptied)
+        files = [r[0] for r in old.select("_metadata.file_path").distinct().collect()]
+        nothing = spark.createDataFrame([], df.drop(column).schema)
+        for folder in sorted({posixpath.dirname(unquote(f)) for f in files}):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _next_version(path: str) -> str:
+    return path.rstrip("/") + "_next"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds a table kept by :func:`replace_table`, or None if there is none yet.
+
+    After a stop in the middle of a replacement that is the complete new
+    version beside the table.
+    """
+    return next((p for p in (path, _next_version(path)) if _is_complete(spark, p)), None)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the unpartitioned table at ``path`` so that a stop never loses it.
+
+    The new version is completed beside the table before the table itself is
+    overwritten. ``df`` is computed first and so may read from the table.
+    """
+    new = _next_version(path)
+    write_table(materialize(df), new)
+    write_table(read_table(df.sparkSession, new, df.schema), path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

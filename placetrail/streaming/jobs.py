@@ -21,10 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placetrail.functions.times import local_wall_clock, week_start
 from placetrail.operators.enrich import events_city, nearest_city
-from placetrail.operators.events import actor_col, event_time_col
+from placetrail.operators.events import actor_col, event_time_col, row_digest
 from placetrail.plans.incremental import merge_enriched
 from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, EVENTS_SCHEMA
-from placetrail.sources.tables import materialize, overwrite_partitions, read_table, write_table
+from placetrail.sources.tables import (
+    current_version,
+    materialize,
+    overwrite_partitions,
+    read_table,
+    replace_table,
+    write_table,
+)
 
 CITY_WEEK_SCHEMA = T.StructType(
     [
@@ -37,16 +44,25 @@ CITY_WEEK_SCHEMA = T.StructType(
     ]
 )
 
-CURRENT_CITY_SCHEMA = T.StructType(
+# Candidates for a user's current place: the survivor of each payload at the
+# user's latest time.
+LATEST_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
-        T.StructField("act_city", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("dist", T.DoubleType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("city", T.StringType()),
         T.StructField("timezone", T.StringType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("local_time", T.TimestampNTZType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+_SURVIVOR = ["dist", "date", "event_id", "event_type", "lat", "lon", "city", "timezone"]
 
 # Hash buckets of the current-place table; a micro-batch rewrites only the
 # buckets of the users it touches.
@@ -167,10 +183,10 @@ def start_city_week_counts(
         days = F.col("date").between(F.lit(weeks[0]), F.date_add(F.lit(weeks[-1]), 6))
         rows = read_table(spark, table_path, EVENTS_CITY_SCHEMA).where(days & F.col("city").isNotNull())
         fresh = _city_week_counts(rows).join(pending, ["region_id", "week"], "left_semi")
-        if _exists(spark, counts_path, CITY_WEEK_SCHEMA):
-            kept = read_table(spark, counts_path, CITY_WEEK_SCHEMA).join(pending, ["region_id", "week"], "left_anti")
+        if stored := current_version(spark, counts_path):
+            kept = read_table(spark, stored, CITY_WEEK_SCHEMA).join(pending, ["region_id", "week"], "left_anti")
             fresh = kept.unionByName(fresh)
-        write_table(materialize(fresh), counts_path)
+        replace_table(fresh, counts_path)
 
     writer = (
         event_stream(spark, source, max_files_per_trigger)
@@ -181,6 +197,15 @@ def start_city_week_counts(
     return writer.start()
 
 
+def _latest_survivors(rows: DataFrame) -> DataFrame:
+    """Each user's payloads at their latest time, one row per payload: the nearest, then earliest copy."""
+    survivors = rows.groupBy("user_id", "ts", "payload").agg(F.min(F.struct(*_SURVIVOR)).alias("s"))
+    latest = rows.groupBy("user_id").agg(F.max("ts").alias("ts"))
+    return survivors.join(latest, ["user_id", "ts"]).select(
+        "user_id", "ts", "payload", "s.*", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
+    )
+
+
 def start_current_city(
     spark: SparkSession,
     source: str,
@@ -192,51 +217,31 @@ def start_current_city(
 ) -> StreamingQuery:
     """Keep each user's current place and local time current from the stream.
 
-    Per-user state is a streaming aggregation held in Spark's checkpointed
-    state store: the maximum placed row by (ts, event_id), then the nearer
-    and earlier copy, exactly the enriched table's survivor among copies of
-    one payload. Each batch's updated users are merged into a table
-    partitioned by user hash bucket, and only their buckets are rewritten.
+    A payload fixes its user and time, so only the survivors of the payloads
+    at a user's latest time can decide the current place. They are kept in a
+    table partitioned by user hash bucket; each batch merges its own and
+    rewrites only the buckets of its users. Merging a batch twice changes
+    nothing, so a replay after a stop is harmless.
     """
-    placed = (
-        nearest_city(event_stream(spark, source, max_files_per_trigger), cities)
-        .withColumns({"user_id": actor_col(), "ts": event_time_col()})
-        .where(
-            F.col("user_id").isNotNull()
-            & F.col("city").isNotNull()
-            & F.col("timezone").isNotNull()
-            & F.col("ts").isNotNull()
-        )
-    )
-    latest = placed.groupBy("user_id").agg(
-        F.max(
-            F.struct("ts", "event_id", (-F.col("dist")).alias("neg_dist"), F.datediff(F.lit("2100-01-01"), "date").alias("earlier"), "city", "timezone")
-        ).alias("m")
-    )
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        updated = batch.select(
-            "user_id",
-            F.col("m.city").alias("act_city"),
-            F.col("m.timezone").alias("timezone"),
-            F.col("m.ts").alias("last_ts"),
-            local_wall_clock(F.col("m.ts"), F.col("m.timezone")).alias("local_time"),
-            F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket"),
+        placed = (
+            nearest_city(batch, cities)
+            .withColumns({"user_id": actor_col(), "ts": event_time_col(), "payload": row_digest("event")})
+            .dropna(subset=["user_id", "city", "timezone", "ts"])
         )
-        updated = materialize(updated)
-        buckets = [r["bucket"] for r in updated.select("bucket").distinct().collect()]
+        new = materialize(_latest_survivors(placed.select("user_id", "ts", "payload", *_SURVIVOR)))
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if not buckets:
             return
-        if _exists(spark, table_path, CURRENT_CITY_SCHEMA):
-            old = read_table(spark, table_path, CURRENT_CITY_SCHEMA).where(F.col("bucket").isin(buckets))
-            merged = old.join(updated.select("user_id"), "user_id", "left_anti").unionByName(updated)
-            overwrite_partitions(materialize(merged), table_path, ("bucket",))
-        else:
-            write_table(updated, table_path, ("bucket",))
+        if _exists(spark, table_path, LATEST_SCHEMA):
+            old = read_table(spark, table_path, LATEST_SCHEMA).where(F.col("bucket").isin(buckets))
+            new = materialize(_latest_survivors(old.unionByName(new)))
+        overwrite_partitions(new, table_path, ("bucket",))
 
     writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
+        event_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -244,10 +249,23 @@ def start_current_city(
 
 
 def read_current_city(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-place table without its bucket column."""
-    return read_table(spark, table_path, CURRENT_CITY_SCHEMA).drop("bucket")
+    """Each user's current place from the table kept by :func:`start_current_city`.
+
+    Columns: user_id, act_city, timezone, last_ts, local_time.
+    """
+    latest = read_table(spark, table_path, LATEST_SCHEMA).groupBy("user_id").agg(
+        F.max(F.struct("ts", "event_id", "city", "timezone")).alias("m")
+    )
+    return latest.select(
+        "user_id",
+        F.col("m.city").alias("act_city"),
+        F.col("m.timezone").alias("timezone"),
+        F.col("m.ts").alias("last_ts"),
+        local_wall_clock(F.col("m.ts"), F.col("m.timezone")).alias("local_time"),
+    )
 
 
 def read_city_week_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """The per-(place, week) counts kept by :func:`start_city_week_counts`."""
-    return read_table(spark, posixpath.join(state_root, "city_week_counts"), CITY_WEEK_SCHEMA)
+    path = posixpath.join(state_root, "city_week_counts")
+    return read_table(spark, current_version(spark, path) or path, CITY_WEEK_SCHEMA)

@@ -69,3 +69,15 @@ def test_local_time_follows_zone_rules(spark):
         dt.datetime(2024, 1, 1, 13, 45),
         dt.datetime(2024, 1, 1, 5, 30),
     ]
+
+
+def test_event_times_ignore_the_session_zone(spark):
+    texts = ["2024-03-10 02:30:00", "2024-03-10 02:30:00.25", "2024-02-30 25:61:00", "N/A", "2024-03-10"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_utc("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-10 02:30:00", "2024-03-10 02:30:00.25", None, None, None]

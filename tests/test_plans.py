@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from placetrail.operators import activity, enrich, mobility
 from placetrail.plans import incremental, refresh
 from placetrail.sources import EVENTS_CITY_SCHEMA, read_cities, read_events, read_table
+from placetrail.sources.schemas import EVENTS_SCHEMA
+from placetrail.sources.tables import current_version, replace_table, write_table
 from placetrail.streaming import jobs as streaming
 
 
@@ -113,3 +115,77 @@ def test_streaming_counts_and_current_city_match_batch(spark, small, scratch_dir
     table = posixpath.join(scratch_dir, "current")
     streaming.start_current_city(spark, source, ci, table, posixpath.join(scratch_dir, "c2"), max_files_per_trigger=1).awaitTermination()
     assert _same(streaming.read_current_city(spark, table), mobility.current_city(enrich.events_city(ev, ci)))
+
+
+def _event(message_id, user, at):
+    # A made-up reaction: the payload is what copies share.
+    return {"reaction_from": user, "reaction_type": "like", "message_id": message_id, "datetime": at}
+
+
+def _stage(spark, rows):
+    """Stage rows from (event_id, payload, lat, lon, date)."""
+    data = [(i, e, "reaction", lat, lon, dt.date.fromisoformat(day)) for i, e, lat, lon, day in rows]
+    fields = EVENTS_SCHEMA["event"].dataType.fieldNames()
+    data = [(i, tuple(e.get(f) for f in fields), t, lat, lon, day) for i, e, t, lat, lon, day in data]
+    order = ["event_id", "event", "event_type", "lat", "lon", "date"]
+    return spark.createDataFrame(data, EVENTS_SCHEMA.__class__([EVENTS_SCHEMA[c] for c in order])).select(*EVENTS_SCHEMA.fieldNames())
+
+
+@pytest.fixture(scope="module")
+def two_places(spark):
+    rows = [(1, "Foo Bär", 0.0, 0.0, "Asia/Tokyo"), (2, "Bar", 10.0, 10.0, "Asia/Tokyo")]
+    return spark.createDataFrame(rows, "id int, city string, lat double, lng double, timezone string")
+
+
+def test_merge_empties_a_date_and_repairs_doubled_rows(spark, two_places, scratch_dir):
+    path = posixpath.join(scratch_dir, "events_city")
+    payload, other = _event(1, 7, "2024-01-01 10:00:00"), _event(2, 8, "2024-01-02 10:00:00")
+    first = _stage(spark, [(1, payload, None, None, "2024-01-03"), (2, other, 0.0, 0.0, "2024-01-02")])
+    better = _stage(spark, [(1, payload, 0.0, 0.0, "2024-01-01")])
+    write_table(enrich.events_city(first, two_places), path, ("date",))
+    want = enrich.events_city(first.unionByName(better), two_places)
+    incremental.merge_delivery(spark, path, better, two_places)
+    assert _same(read_table(spark, path, EVENTS_CITY_SCHEMA), want)
+    # As a stop between two partitions would leave it: the payload under both dates.
+    enrich.events_city(first, two_places).where("event_id = 1").write.mode("append").partitionBy("date").parquet(path)
+    incremental.merge_delivery(spark, path, better, two_places)
+    assert _same(read_table(spark, path, EVENTS_CITY_SCHEMA), want)
+    assert incremental.merge_delivery(spark, path, better, two_places).dates == []
+
+
+def test_backfill_and_region_update_empty_stale_partitions(spark, two_places, scratch_dir):
+    path, regions = posixpath.join(scratch_dir, "events_city"), posixpath.join(scratch_dir, "dm_region")
+    rows = [(i, {"message_from": 7, "message_id": i, "message_ts": f"2024-01-0{i} 10:00:00"}, 0.0, 0.0, f"2024-01-0{i}") for i in (1, 2)]
+    rows.append((3, {"message_from": 8, "message_id": 3, "message_ts": "2024-01-03 10:00:00"}, 10.0, 10.0, "2024-01-03"))
+    old = _stage(spark, rows).withColumn("event_type", F.lit("message"))
+    new = old.where("event_id = 3")
+    write_table(enrich.events_city(old, two_places), path, ("date",))
+    write_table(activity.region_mart(enrich.events_city(old, two_places)), regions, ("region_id",))
+    got = incremental.backfill_events_city(spark, new, two_places, path, dt.date(2024, 1, 1), dt.date(2024, 1, 3))
+    assert [r["event_id"] for r in got.collect()] == [3]
+    left = incremental.update_region_mart(spark, regions, path)
+    assert {r["region_id"] for r in left.collect()} == {"Bar"}
+
+
+def test_a_stopped_replacement_loses_nothing(spark, scratch_dir):
+    path = posixpath.join(scratch_dir, "table")
+    replace_table(spark.range(3), path)
+    spark.range(5).write.parquet(path + "_next", mode="overwrite")
+    half = spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half.mode("overwrite").parquet(path)
+    kept = read_table(spark, current_version(spark, path), spark.range(1).schema)
+    assert kept.count() == 5
+    replace_table(kept.where("id > 0"), path)
+    assert current_version(spark, path) == path and spark.read.parquet(path).count() == 4
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_streamed_current_city_follows_the_surviving_copy(spark, two_places, scratch_dir, order):
+    same, tie = _event(1, 7, "2024-01-01 10:00:00"), _event(2, 7, "2024-01-01 10:00:00")
+    copies = [(5, same, 0.0, 0.0, "2024-01-01"), (9, same, 10.5, 10.0, "2024-01-01"), (6, tie, 10.0, 10.0, "2024-01-01")]
+    source, table = posixpath.join(scratch_dir, "source"), posixpath.join(scratch_dir, "current")
+    for i in order:
+        _stage(spark, [copies[i]]).coalesce(1).write.parquet(posixpath.join(source, f"part={i}"))
+        streaming.start_current_city(spark, source + "/*", two_places, table, posixpath.join(scratch_dir, "c")).awaitTermination()
+    want = mobility.current_city(enrich.events_city(_stage(spark, copies), two_places))
+    assert _same(streaming.read_current_city(spark, table), want)
