@@ -67,13 +67,24 @@ def bands_for(similarity: float, miss: float = MISS) -> int:
     return max(1, math.ceil(math.log(miss) / math.log(1 - similarity))) if similarity < 1 else 1
 
 
-def _signature(shingles: Column, bands: int) -> Column:
+def _signature(shingles: Column, bands: Column) -> Column:
     """The least hash of the shingles under each of ``bands`` hash functions."""
     return F.transform(
-        F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, band)))
+        F.sequence(F.lit(1), bands), lambda band: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, band)))
     )
 
 
+def _shape(length: int, min_containment: float) -> dict[str, int]:
+    """Windows for notices of more than half of ``length`` shingles and at most ``length``.
+
+    Some window holds any such notice whole. Of a true match it has at least
+    ``min_containment`` of the shingles, which bounds the similarity from below.
+    """
+    window, fewest = length + length // 2, length // 2 + 1 if length > 1 else 1
+    similarity = min_containment * fewest / (window + (1 - min_containment) * fewest)
+    return {"length": length, "window": window, "stride": length // 2 + 1, "bands": bands_for(similarity)}
+
+
 def scan_licenses(
     docs: DataFrame,
     notices: tuple[tuple[str, str], ...] = NOTICES,
@@ -108,25 +119,22 @@ def scan_licenses(
 
     text = docs.select(F.col(id_col).alias("doc_id"), _shingles(filled(text_col)).alias("shingles"))
     text = text.filter(F.arrays_overlap("shingles", any_sought))
-    found = None
-    for length in lengths:
-        window, stride = length + length // 2, length // 2 + 1
-        # The notice has more than half of ``length`` shingles, of which min_containment are there.
-        fewest = length // 2 + 1 if length > 1 else 1
-        bands = bands_for(min_containment * fewest / (window + (1 - min_containment) * fewest))
-        starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(stride))
-        windows = text.select("doc_id", "shingles", F.explode(starts).alias("first_word")).select(
-            "doc_id", "first_word", F.slice("shingles", F.col("first_word") + 1, window).alias("held")
-        )
-        windows = windows.filter(F.arrays_overlap("held", any_sought))
-        keyed = windows.select("*", F.posexplode(_signature(F.col("held"), bands)).alias("band", "least"))
-        sought = known.filter(F.col("length") == length)
-        sought = sought.select("license", "sought", "own", F.posexplode(_signature(F.col("sought"), bands)).alias("band", "least"))
-        there = F.size(F.array_intersect("sought", "held")) / F.size("sought")
-        own = F.size(F.array_intersect("own", "held")) >= min_containment * F.size("own")
-        matches = keyed.join(F.broadcast(sought), ["band", "least"]).filter(own)
-        matches = matches.select("doc_id", "license", "first_word", there.alias("containment"))
-        found = matches if found is None else found.unionByName(matches)
+    shapes = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in _shape(n, min_containment).items()]) for n in lengths])
+    windows = text.select("doc_id", "shingles", F.explode(shapes).alias("shape")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.col("shape.stride"))).alias("first_word")
+    )
+    held = F.slice("shingles", F.col("first_word") + 1, F.col("shape.window"))
+    windows = windows.select("doc_id", "first_word", "shape", held.alias("held")).filter(F.arrays_overlap("held", any_sought))
+    keyed = windows.select(
+        "doc_id", "first_word", "held", F.col("shape.length").alias("length"),
+        F.posexplode(_signature(F.col("held"), F.col("shape.bands"))).alias("band", "least"),
+    )
+    most = max(_shape(n, min_containment)["bands"] for n in lengths)
+    sought = known.select("license", "sought", "own", "length", F.posexplode(_signature(F.col("sought"), F.lit(most))).alias("band", "least"))
+    own = F.size(F.array_intersect("own", "held")) >= min_containment * F.size("own")
+    there = F.size(F.array_intersect("sought", "held")) / F.size("sought")
+    found = keyed.join(F.broadcast(sought), ["length", "band", "least"]).filter(own)
+    found = found.select("doc_id", "license", "first_word", there.alias("containment"))
     return (
         found.filter(F.col("containment") >= min_containment)
         .groupBy("doc_id", "license")
