@@ -299,6 +299,37 @@ def weekly_active_users(events_city: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(events_city: DataFrame) -> DataFrame:
+    """How many users of each registration place and week are active in each later week.
+
+    Every week from the cohort's own on in which anyone was active has a row,
+    with 0 where nobody of the cohort was. Users registered without a place
+    form cohorts with a NULL ``region_id``. Columns: region_id, reg_week, week,
+    registered, active_users.
+    """
+    active = actor_rows(events_city).select("user_id", week_start("date").alias("week")).distinct()
+    users = user_registrations(events_city).select("user_id", F.col("reg_city").alias("region_id"), "reg_week")
+    # One row per calendar week, with the weeks that follow it.
+    onwards = Window.orderBy("week").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    calendar = active.select("week").distinct().select(
+        F.col("week").alias("reg_week"), F.collect_list("week").over(onwards).alias("weeks")
+    )
+    cohorts = users.groupBy("region_id", "reg_week").agg(F.count(F.lit(1)).alias("registered"))
+    grid = cohorts.join(calendar, "reg_week").select(
+        "region_id", "reg_week", F.explode("weeks").alias("week"), "registered", F.lit(0).cast("long").alias("active_users")
+    )
+    counts = (
+        active.join(users, "user_id")
+        .groupBy("region_id", "reg_week", "week")
+        .agg(F.lit(0).cast("long").alias("registered"), F.count(F.lit(1)).alias("active_users"))
+    )
+    return (
+        grid.unionByName(counts)
+        .groupBy("region_id", "reg_week", "week")
+        .agg(F.max("registered").alias("registered"), F.max("active_users").alias("active_users"))
+    )
+
+
 def approx_weekly_active_users(events_city: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct actors per place and week from mergeable sketches.
 

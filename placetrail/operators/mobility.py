@@ -132,6 +132,46 @@ def user_mart(
     )
 
 
+def user_mart_history(events_city: DataFrame, min_days: int = DEFAULT_HOME_DAYS) -> DataFrame:
+    """Current and home place of every user as of every day, to follow changes of home.
+
+    One row per user and day with any user's placed rows, from the user's
+    first such day on. A streak counts up to the day only, so on each of its
+    days from the ``min_days``-th on it is the best home so far, and the home as
+    of a day is a running maximum. All windows run on days, not on events.
+    Columns: user_id, day, act_city, home_city (NULL without a home yet).
+    """
+    per_city = (
+        placed_rows(events_city)
+        .groupBy("user_id", "city", utc_day("ts").alias("day"))
+        .agg(F.max(F.struct("ts", "event_id")).alias("last"))
+    )
+    by_city = Window.partitionBy("user_id", "city").orderBy("day")
+    streak = Window.partitionBy("user_id", "city", "_grp").orderBy("day")
+    run = per_city.withColumn("_grp", F.date_sub("day", F.row_number().over(by_city))).withColumn(
+        "run", F.row_number().over(streak)
+    )
+    per_day = run.groupBy("user_id", "day").agg(
+        F.max(F.struct("last", "city"))["city"].alias("act_city"),
+        F.max(F.when(F.col("run") >= min_days, F.struct("day", "run", "city"))).alias("home"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    states = per_day.select(
+        "user_id",
+        "day",
+        "act_city",
+        F.max("home").over(by_user)["city"].alias("home_city"),
+        F.date_sub(F.lead("day").over(by_user), 1).alias("until"),
+    )
+    days = per_city.select("day").distinct()
+    until = F.coalesce("until", days.agg(F.max("day")).scalar())
+    return (
+        states.withColumn("day", F.explode(F.sequence("day", until)))
+        .join(days, "day", "left_semi")
+        .select("user_id", "day", "act_city", "home_city")
+    )
+
+
 def user_city_days(events_city: DataFrame) -> DataFrame:
     """Per user and place: active UTC days, placed rows, first and last time.
 

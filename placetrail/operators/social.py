@@ -15,12 +15,13 @@ from __future__ import annotations
 import datetime as _dt
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import chord_km_for_arc, haversine_km, xyz_km
+from placetrail.functions.times import epoch_micros, utc_day, week_start
 from placetrail.operators.channels import channel_memberships, message_edges
-from placetrail.operators.events import actor_rows
+from placetrail.operators.events import actor_col, actor_rows, event_time_col
 
 # Smallest cube side in km; keeps the grid finite for a zero radius.
 MIN_CELL_KM = 1e-3
@@ -147,6 +148,66 @@ def nearby_users(positions: DataFrame, max_km: float = 1.0) -> DataFrame:
     return pairs_within(positions, max_km).select("user_left", "user_right", "km")
 
 
+def user_encounters(events_city: DataFrame, max_km: float = 1.0, max_minutes: float = 30) -> DataFrame:
+    """Pairs of users who were close to each other at about the same time.
+
+    Two rows of different users meet when they are at most ``max_km`` and
+    ``max_minutes`` apart; the meeting's time is the later one. Space and time
+    are cut into cells twice as wide as these limits. The earlier row enters
+    every cell in which a later row could meet it, five on average, and the
+    later row only its own, so each meeting is found once.
+    Columns: user_left < user_right, days, first_met, last_met.
+    """
+    reach, wait = _cell_size(max_km), int(max_minutes * 60_000_000)
+    rows = actor_rows(events_city).where("ts is not null and lat is not null and lon is not null")
+    seen = rows.select("user_id", "ts", "lat", "lon").distinct()
+    axes = dict(zip(("_cx", "_cy", "_cz"), xyz_km("lat", "lon")))
+    later = seen.select(
+        F.col("user_id").alias("l_user"),
+        F.col("ts").alias("l_ts"),
+        F.col("lat").alias("l_lat"),
+        F.col("lon").alias("l_lon"),
+        *[F.floor(v / (2 * reach)).alias(c) for c, v in axes.items()],
+        F.floor(epoch_micros("ts") / (2 * wait + 1)).alias("_slot"),
+    )
+    spans = {c: (v - reach, v + reach, 2 * reach) for c, v in axes.items()}
+    spans["_slot"] = (epoch_micros("ts"), epoch_micros("ts") + wait, 2 * wait + 1)
+    earlier = seen
+    for cell, (low, high, width) in spans.items():
+        earlier = earlier.withColumn(cell, F.explode(F.sequence(F.floor(low / width), F.floor(high / width))))
+    u, v = F.col("l_user"), F.col("user_id")
+    gap = epoch_micros("l_ts") - epoch_micros("ts")
+    met = later.join(earlier, [*spans]).where(
+        (u != v)
+        & ((gap > 0) | ((gap == 0) & (u < v)))
+        & (gap <= wait)
+        & (haversine_km("l_lat", "l_lon", "lat", "lon") <= F.lit(float(max_km)))
+    )
+    per_day = met.groupBy(
+        F.least(u, v).alias("user_left"), F.greatest(u, v).alias("user_right"), utc_day("l_ts").alias("day")
+    ).agg(F.min("l_ts").alias("first_met"), F.max("l_ts").alias("last_met"))
+    return per_day.groupBy("user_left", "user_right").agg(
+        F.count(F.lit(1)).alias("days"), F.min("first_met").alias("first_met"), F.max("last_met").alias("last_met")
+    )
+
+
+def channel_recommendations(nearby: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Channels that users nearby have joined and the user has not.
+
+    ``nearby`` has unordered pairs ``user_left``, ``user_right``, each once.
+    Columns: user_id, channel_id, nearby_members (users nearby who are members).
+    """
+    left, right = F.col("user_left"), F.col("user_right")
+    ways = F.array(F.struct(left.alias("to"), right.alias("near")), F.struct(right.alias("to"), left.alias("near")))
+    neighbours = nearby.select(F.explode(ways).alias("w")).select(F.col("w.to").alias("to"), F.col("w.near").alias("user_id"))
+    return (
+        neighbours.join(memberships, "user_id")
+        .groupBy(F.col("to").alias("user_id"), "channel_id")
+        .agg(F.count(F.lit(1)).alias("nearby_members"))
+        .join(memberships, ["user_id", "channel_id"], "left_anti")
+    )
+
+
 def _channel_sets(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("user_id").agg(F.array_sort(F.collect_set("channel_id")).alias("channels"))
 
@@ -197,6 +258,81 @@ def friend_recommendations(
     )
 
 
+def _weekly_states(rows: DataFrame) -> DataFrame:
+    """Each user's last position and current place as of every Monday, from earlier rows alone.
+
+    Columns: user_id, run_date, lat, lon, act_city; users without a place or
+    whose latest row has no position are left out.
+    """
+    placed = F.col("city").isNotNull() & F.col("timezone").isNotNull()
+    weekly = rows.where("user_id is not null").groupBy("user_id", week_start(utc_day("ts")).alias("week")).agg(
+        F.max(F.struct("ts", "event_id", "lat", "lon")).alias("at"),
+        F.max(F.when(placed, F.struct("ts", "event_id", "city"))).alias("place"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("week")
+    last_week = rows.agg(F.max(week_start(utc_day("ts")))).scalar()
+    states = weekly.select(
+        "user_id",
+        "at.lat",
+        "at.lon",
+        F.max("place").over(by_user)["city"].alias("act_city"),
+        F.date_add("week", 7).alias("first_run"),
+        F.coalesce(F.lead("week").over(by_user), last_week).alias("last_run"),
+    )
+    runs = F.when(
+        F.col("first_run") <= F.col("last_run"), F.sequence("first_run", "last_run", F.expr("interval 7 days"))
+    )
+    return states.where("lat is not null and lon is not null and act_city is not null").select(
+        "user_id", F.explode(runs).alias("run_date"), "lat", "lon", "act_city"
+    )
+
+
+def recommendation_outcomes(events_city: DataFrame, max_km: float = 1.0) -> DataFrame:
+    """Back-test of weekly friend suggestions: how many pairs message each other within a week.
+
+    Each Monday's suggestions follow the rules of :func:`friend_recommendations`
+    on the rows before it. All Mondays are computed together: a pair's first
+    shared channel and first message, each found once, decide for which of them
+    it counts. Columns: run_date, suggested, messaged.
+    """
+    rows = events_city.withColumn("ts", event_time_col()).where("ts is not null")
+    near = pairs_within(_weekly_states(rows.withColumn("user_id", actor_col())), max_km, same=("run_date", "act_city"))
+
+    joined = (
+        rows.where("event_type = 'subscription' and event.user is not null and event.subscription_channel is not null")
+        .groupBy(F.col("event.user").alias("user_id"), F.col("event.subscription_channel").alias("channel"))
+        .agg(F.min("ts").alias("since"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("channel", "since"))).alias("channels"))
+    )
+    pairs = near.select("user_left", "user_right").distinct()
+    for user, name in (("user_left", "l"), ("user_right", "r")):
+        pairs = pairs.join(joined.select(F.col("user_id").alias(user), F.col("channels").alias(name)), user)
+    common = F.array_intersect(F.map_keys("l"), F.map_keys("r"))
+    shared = F.array_min(F.transform(common, lambda c: F.greatest(F.col("l")[c], F.col("r")[c])))
+    sharing = pairs.select("user_left", "user_right", shared.alias("shared")).where("shared is not null")
+
+    sender, to = F.col("event.message_from"), F.col("event.message_to")
+    first_message = (
+        rows.where(sender != to)
+        .groupBy(F.least(sender, to).alias("user_left"), F.greatest(sender, to).alias("user_right"))
+        .agg(F.min("ts").alias("messaged"))
+    )
+    run = F.col("run_date").cast("timestamp_ntz")
+    suggested = (
+        near.join(sharing, ["user_left", "user_right"])
+        .where(F.col("shared") < run)
+        .join(first_message, ["user_left", "user_right"], "left")
+        .where(F.col("messaged").isNull() | (F.col("messaged") >= run))
+    )
+    followed = F.col("messaged") < F.date_add("run_date", 7).cast("timestamp_ntz")
+    counts = suggested.groupBy("run_date").agg(F.count(F.lit(1)).alias("suggested"), F.count_if(followed).alias("messaged"))
+    runs = rows.select(week_start(utc_day("ts")).alias("run_date")).distinct()
+    return runs.join(counts, "run_date", "left").select(
+        "run_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("suggested", "messaged")]
+    )
+
+
 def candidate_pairs(memberships: DataFrame, users: DataFrame) -> DataFrame:
     """Unordered pairs of users with a common channel and the same current place.
 

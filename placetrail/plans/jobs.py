@@ -192,6 +192,10 @@ def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.read_mart(spark, root, "dm_user")
 
 
+def user_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mobility.user_mart_history(detail_table(spark, data_dir))
+
+
 def user_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.user_city_days(detail_table(spark, data_dir))
 
@@ -270,6 +274,10 @@ def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_active_users(detail_table(spark, data_dir))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_retention(detail_table(spark, data_dir))
+
+
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_weekly_active_users(detail_table(spark, data_dir))
 
@@ -363,6 +371,18 @@ def nearby_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.nearby_users(social.last_position(detail_table(spark, data_dir)))
 
 
+def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.user_encounters(detail_table(spark, data_dir))
+
+
+def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.channel_recommendations(nearby_users(spark, data_dir), channel_memberships(spark, data_dir))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.recommendation_outcomes(detail_table(spark, data_dir))
+
+
 def channel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_sizes(channels.channel_memberships(stage_events(spark, data_dir)))
 
@@ -432,6 +452,17 @@ def region_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.update_region_mart(spark, refresh.table_path(root, "dm_region"), ec_path)
 
 
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all user-facing marts, merge the next delivery, update dm_rec_sys; return its changes."""
+    root = _initial_marts(spark, data_dir, "dm_user")
+    at = run_time(spark, data_dir)
+    refresh.build_recommendations(spark, root, at)
+    ec_path, users_path = refresh.table_path(root, "events_city"), refresh.table_path(root, "dm_user")
+    changes = incremental.merge_delivery(spark, ec_path, _delivery(spark, data_dir), stage_cities(spark, data_dir))
+    incremental.update_user_mart(spark, users_path, ec_path, changes)
+    return incremental.update_recommendations(spark, refresh.table_path(root, "dm_rec_sys"), users_path, ec_path, at)
+
+
 # Delivery dates the backfill job rebuilds: the whole of March 2024.
 BACKFILL_FIRST = _dt.date(2024, 3, 1)
 BACKFILL_LAST = _dt.date(2024, 3, 31)
