@@ -71,9 +71,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     model = tokenizer_file(PIECE_BPE)
-    ids = read_documents(spark, data_dir).select("doc_id", sentencepieces.encode(F.col("text"), model).alias("ids"))
-    both = ids.select("doc_id", "ids", sentencepieces.decode(F.col("ids"), model).alias("decoded"))
-    return both.select(
+    both = read_documents(spark, data_dir).select("doc_id", sentencepieces.round_trip(F.col("text"), model).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

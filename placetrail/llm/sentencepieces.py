@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-TABLE_LIMIT = 400_000
+TABLE_LIMIT = 200_000
 TEXTS_AT_ONCE = 512
 _MARKED_WORD = re.compile(" +[^ ]*")
 _MARK_INSIDE = re.compile(f"[^{MARK}]{MARK}")
@@ -105,3 +105,25 @@ def decode(ids: Column, model_path: str) -> Column:
             yield pd.Series([processor.decode(a.tolist()) if len(a) else "" for a in arrays], dtype=object)
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, model_path: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``decoded``, the text they decode to.
+
+    Both come from one pass, so a task keeps one Python worker instead of two
+    and the ids are not sent back to Python.
+    """
+    model = _model(model_path)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = WordTable(model)
+        for texts in batches:
+            found, decoded = [], []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = table.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
+                found += ids
+                decoded += [table.processor.decode(i.tolist()) if len(i) else "" for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return both_of(F.coalesce(text, F.lit("")))
