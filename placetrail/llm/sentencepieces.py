@@ -24,7 +24,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
 TABLE_LIMIT = 200_000
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 256  # also the rows sent back at once
 _MARKED_WORD = re.compile(" +[^ ]*")
 _MARK_INSIDE = re.compile(f"[^{MARK}]{MARK}")
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -86,10 +86,8 @@ def encode(text: Column, model_path: str) -> Column:
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = WordTable(model)
         for texts in batches:
-            found = []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
-                found += table.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
-            yield pd.Series(found, dtype=object)
+                yield pd.Series(table.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist()), dtype=object)
 
     return ids_of(F.coalesce(text, F.lit("")))
 
@@ -119,11 +117,9 @@ def round_trip(text: Column, model_path: str) -> Column:
     def both_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = WordTable(model)
         for texts in batches:
-            found, decoded = [], []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 ids = table.encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
-                found += ids
-                decoded += [table.processor.decode(i.tolist()) if len(i) else "" for i in ids]
-            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+                decoded = [table.processor.decode(i.tolist()) if len(i) else "" for i in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
     return both_of(F.coalesce(text, F.lit("")))
