@@ -5,8 +5,8 @@ cloud access ids and long lower-case hexadecimal runs. Beside them, every
 long run of one character class is a candidate, judged by the Shannon entropy
 of a window that slides over it: the window's character counts are updated by
 the character that enters and the one that leaves, never counted afresh.
-Candidates on the allow-list, such as identifiers made of words, numbers,
-UUIDs and documented placeholders, are not reported.
+Candidates made of whole words and numbers, and UUIDs, are not reported. A
+placeholder or a repeated character hides only the windows that it touches.
 
 Everything is a column expression over one document, so the scan needs no
 shuffle and its cost follows the size of the text.
@@ -47,17 +47,13 @@ CLASSES = (
     CharacterClass("random_base64", r"[A-Za-z0-9+/_-]{20,}", _DIGITS + _LOWER + _LOWER.upper() + "+/_-", 20, 3.7),
 )
 
-# Runs that are not secrets: without a digit or without a letter, of one letter
-# case beyond the hexadecimal digits, UUIDs, placeholders, one character repeated.
-ALLOWED = (
-    r"^[^0-9]*$",
-    r"^[^A-Za-z]*$",
-    r"^(?=.*[g-z])[^A-Z]*$",
-    r"^(?=.*[G-Z])[^a-z]*$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|changeme|your[_-]",
-    r"(.)\1{7}",
-)
+# Where a letter meets a digit. A run without such a place is made of words and
+# numbers joined by -, _, / or +.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
+UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+# Parts that show nothing about the rest of a run: the key printed in a cloud
+# provider's manual, placeholder words, and one character repeated.
+PLACEHOLDERS = r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?i:example|placeholder|changeme|your[_-])|(.)\1{7,}"
 
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -125,11 +121,12 @@ def max_window_entropy(run: Column, cls: CharacterClass) -> Column:
 
 
 def _random(cls: CharacterClass):
+    """Whether any window of a run that touches no placeholder is too random for words."""
+
     def keep(run: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in ALLOWED:
-            allowed = allowed | run.rlike(pattern)
-        return F.when(allowed, False).otherwise(max_window_entropy(run, cls) >= cls.min_bits)
+        parts = F.filter(F.split(run, PLACEHOLDERS, -1), lambda part: F.length(part) >= cls.window)
+        random = F.exists(parts, lambda part: max_window_entropy(part, cls) >= cls.min_bits)
+        return F.when(~run.rlike(MIXED) | run.rlike(UUID), False).otherwise(random)
 
     return keep
 
