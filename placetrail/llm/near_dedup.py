@@ -178,12 +178,19 @@ def near_duplicates(
 def one_of_each_group(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the smallest id stays.
+    """``docs`` with exactly one row of each group of near-duplicates.
 
-    Only ids of dropped documents meet the table, and its columns are
-    unchanged. Rows that share the id that stays all remain.
+    The row with the smallest id stays; null ids come last, and of rows that
+    share the smallest id one stays. Rows are told apart by a number stored
+    with them, so missing and repeated ids remove no other row. Columns are
+    unchanged.
     """
-    groups = near_duplicates(docs, shingle_words, radius, id_col, text_col)
-    dropped = groups.filter("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id")
-    doc, gone = docs.alias("doc"), dropped.distinct().alias("gone")
-    return doc.join(gone, F.col(f"doc.`{id_col}`").eqNullSafe(F.col("gone.doc_id")), "left_anti")
+    whole_row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    numbered = stored(docs.select(whole_row.alias("doc"), F.monotonically_increasing_id().alias("row")))
+    doc_id = F.col(f"doc.`{id_col}`")
+    ranked = numbered.select(
+        F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("rank"), F.col(f"doc.`{text_col}`").alias("text")
+    )
+    groups = near_duplicates(ranked, shingle_words, radius, "rank", "text")
+    dropped = groups.filter("doc_id.row <> component_id.row").select("doc_id.row")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
