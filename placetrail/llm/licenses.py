@@ -3,8 +3,9 @@
 A text is cut into overlapping windows about as long as the notices sought,
 and each window's MinHash signature is compared with the signatures of all
 notices. Windows that agree in any band are candidates, and a candidate counts
-when it holds at least ``min_containment`` of the notice's word shingles, and as many of those that no notice of another license
-has: versions of one license differ in a word or two, which must then be there.
+when it holds at least ``min_containment`` of the notice's word shingles, and
+as many of those that set the notice apart from each notice of another license:
+related licenses differ in a word or two, which must then be there.
 
 Windows come in several lengths, each for the notices of up to that many
 shingles, and overlap so far that one of them holds any occurrence whole. Its
@@ -21,34 +22,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placetrail.llm.common import filled, let
+from placetrail.llm.license_notices import NOTICES
 
 SHINGLE_WORDS = 5
 MISS = 1e-6
 
-# Wording by which published licenses are declared: (SPDX id, notice).
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-)
-
 
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of words; a shorter text is one shingle, an empty one has none."""
@@ -85,6 +67,13 @@ def _shape(length: int, min_containment: float) -> dict[str, int]:
     return {"length": length, "window": window, "stride": length // 2 + 1, "bands": bands_for(similarity)}
 
 
+def _apart(row: Row, rows: list[Row]) -> list[list[int]]:
+    """For each similar notice of another license, the shingles that only ``row`` has."""
+    sought = set(row["sought"])
+    rests = {frozenset(sought.difference(o["sought"])) for o in rows if o["license"] != row["license"]}
+    return [sorted(rest) for rest in rests if 0 < len(rest) < len(sought)]
+
+
 def scan_licenses(
     docs: DataFrame,
     notices: tuple[tuple[str, str], ...] = NOTICES,
@@ -106,13 +95,9 @@ def scan_licenses(
     rows = [r for r in rows if r["sought"]]
     if not rows:
         raise ValueError("no notice has a word")
-    others = {r["license"]: {h for o in rows if o["license"] != r["license"] for h in o["sought"]} for r in rows}
     known = spark.createDataFrame(
-        [
-            (r["license"], r["sought"], [h for h in r["sought"] if h not in others[r["license"]]], 1 << (len(r["sought"]) - 1).bit_length())
-            for r in rows
-        ],
-        "license string, sought array<long>, own array<long>, length int",
+        [(r["license"], r["sought"], _apart(r, rows), 1 << (len(r["sought"]) - 1).bit_length()) for r in rows],
+        "license string, sought array<long>, apart array<array<long>>, length int",
     )
     lengths = sorted({1 << (len(r["sought"]) - 1).bit_length() for r in rows})
     any_sought = F.array(*[F.lit(h) for h in sorted({h for r in rows for h in r["sought"]})])
@@ -130,10 +115,10 @@ def scan_licenses(
         F.posexplode(_signature(F.col("held"), F.col("shape.bands"))).alias("band", "least"),
     )
     most = max(_shape(n, min_containment)["bands"] for n in lengths)
-    sought = known.select("license", "sought", "own", "length", F.posexplode(_signature(F.col("sought"), F.lit(most))).alias("band", "least"))
-    own = F.size(F.array_intersect("own", "held")) >= min_containment * F.size("own")
+    sought = known.select("license", "sought", "apart", "length", F.posexplode(_signature(F.col("sought"), F.lit(most))).alias("band", "least"))
+    told_apart = F.forall("apart", lambda a: F.size(F.array_intersect(a, F.col("held"))) >= min_containment * F.size(a))
     there = F.size(F.array_intersect("sought", "held")) / F.size("sought")
-    found = keyed.join(F.broadcast(sought), ["length", "band", "least"]).filter(own)
+    found = keyed.join(F.broadcast(sought), ["length", "band", "least"]).filter(told_apart)
     found = found.select("doc_id", "license", "first_word", there.alias("containment"))
     return (
         found.filter(F.col("containment") >= min_containment)
