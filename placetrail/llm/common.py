@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from placetrail.sources.tables import checkpoint_dir
 
@@ -24,6 +25,22 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with ``pos``, their place in their group from 0 on, and ``n``, the group's size.
+
+    Nulls come first in the order. The sort spreads each group, however large,
+    over many tasks; only counts of (task, group) tell where a task's rows
+    begin. Groups must not be null.
+    """
+    ordered = rows.orderBy(group, *[F.asc_nulls_first(c) for c in order]).withColumn("_at", F.monotonically_increasing_id())
+    ordered = stored(ordered).withColumn("_task", F.shiftright("_at", 33))
+    runs = ordered.groupBy(group, "_task").agg(F.min("_at").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    before = F.sum("rows").over(whole.orderBy("_task")) - F.col("rows")
+    runs = runs.select(group, "_task", F.sum("rows").over(whole).alias("n"), (before - F.col("first")).alias("_shift"))
+    return ordered.join(runs, [group, "_task"]).withColumn("pos", F.col("_at") + F.col("_shift")).drop("_at", "_task", "_shift")
+
+
 def filled(text: str) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from placetrail.llm import (
     credentials,
+    embedding_dedup,
     exact_dedup,
     licenses,
     near_dedup,
     packing,
     quality,
+    ranked_search,
     sentencepieces,
     sharding,
     toxicity,
@@ -123,3 +125,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find training text that gives answers away."""
+    items = spark.read.parquet(posixpath.join(data_dir, "benchmark.parquet"))
+    return ranked_search.search(items, read_documents(spark, data_dir), top=10)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and verdict of every embedding; cosines of 0.9 and more count as near."""
+    return embedding_dedup.near_vectors(spark.read.parquet(posixpath.join(data_dir, "embeddings.parquet")), min_cosine=0.9)
