@@ -3,14 +3,17 @@
 Beside a weight, each hashed term has a short vector, and every pair of terms
 in a text adds the product of their vectors. The model so learns that an insult
 next to the mention of a group is worse than either alone, which a sum of
-single weights cannot express.
+single weights cannot express. The pairs' part is divided by the number of the
+text's terms, since long texts have so many more pairs than short ones.
 
-The model is fitted on the driver from a bounded sample of labelled documents,
-of which only term numbers arrive there, and scores texts in the tasks.
+The model is fitted in a single task from a bounded sample of labelled
+documents, and scores texts in all tasks. Every term that a few texts of the
+sample share takes part; a penalty keeps the weights of most of them at zero.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -39,7 +42,7 @@ def hashed_terms(text: str | None) -> np.ndarray:
 
 @dataclass
 class FactorizationMachine:
-    """bias + sum of weights + sum over pairs of the dot products of their factors.
+    """bias + sum of weights + mean over the terms of the dot products of their factors with all others'.
 
     ``rows`` maps a bucket to its row of ``weights`` and ``factors``; row 0 is
     zero and stands for all buckets that the model does not use.
@@ -51,34 +54,59 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def margins(self, texts: list[np.ndarray]) -> np.ndarray:
-        used = [r[r > 0] for r in (self.rows[t] for t in texts)]
-        out = np.full(len(texts), self.bias)
-        for i, r in enumerate(used):
-            if len(r):
-                f = self.factors[r]
-                out[i] += self.weights[r].sum() + 0.5 * (f.sum(axis=0) ** 2 - (f**2).sum(axis=0)).sum()
+        out = np.full(len(texts), self.bias, np.float64)
+        for i, text in enumerate(texts):
+            used = self.rows[text]
+            used = used[used > 0]
+            if len(used):
+                f = self.factors[used].astype(np.float64)
+                out[i] += self.weights[used].sum() + 0.5 * (f.sum(axis=0) ** 2 - (f**2).sum(axis=0)).sum() / len(used)
         return out
 
     def scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margins(texts), -30, 30)))
+        return _probability(self.margins(texts))
+
+
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+
+
+class _Sparse:
+    """Parameters that stay at zero until their gradients add up to more than ``l1``.
+
+    Updates follow the regularised leader with a rate of its own for each
+    parameter, which falls as its gradients grow.
+    """
+
+    def __init__(self, start: np.ndarray, rate: float, l1: float):
+        self.value, self.rate, self.l1 = start, rate, l1
+        self.squares = np.zeros_like(start)
+        self.lead = -(start * (1 / rate + 1) + np.sign(start) * l1)
+
+    def update(self, at: np.ndarray, gradient: np.ndarray) -> None:
+        squares = self.squares[at] + gradient**2
+        self.lead[at] += gradient - (np.sqrt(squares) - np.sqrt(self.squares[at])) / self.rate * self.value[at]
+        self.squares[at] = squares
+        lead = self.lead[at]
+        beyond = np.sign(lead) * np.maximum(np.abs(lead) - self.l1, 0)
+        self.value[at] = -beyond / ((1 + np.sqrt(squares)) / self.rate + 1)
 
 
 def fit(
     texts: list[np.ndarray],
     labels: np.ndarray,
     factors: int = 4,
-    epochs: int = 60,
-    rate: float = 0.05,
-    decay: float = 5e-5,
+    epochs: int | None = None,
+    batch: int = 64,
+    positive_weight: float = 8.0,
     min_texts: int = 3,
-    max_terms: int = 500,
     seed: int = 7,
 ) -> FactorizationMachine:
-    """Fit by Adam on the mean log loss with weight decay.
+    """Fit to the terms and labels (0 or 1) of texts by the log loss.
 
-    Terms enter the model when at least ``min_texts`` texts have them and their
-    share differs most between the labels, ``max_terms`` of them at most;
-    others would only let it learn its examples by heart.
+    Terms that fewer than ``min_texts`` texts have are left out. Toxic texts
+    are rare, so each counts ``positive_weight`` times. Unless ``epochs`` is
+    given, small samples are shown 10 times and large ones 3 times.
     """
     y = np.asarray(labels, np.float64)
     ratio = (y.sum() + 0.5) / (len(y) + 1)
@@ -87,60 +115,74 @@ def fit(
     if not 0 < y.sum() < len(y):
         return FactorizationMachine(bias, rows, np.zeros(1), np.zeros((1, factors)))
 
-    toxic = np.bincount(np.concatenate([t for t, label in zip(texts, y) if label]), minlength=BUCKETS)
-    clean = np.bincount(np.concatenate([t for t, label in zip(texts, y) if not label]), minlength=BUCKETS)
-    n1, n0 = y.sum(), len(y) - y.sum()
-    seen = toxic + clean
-    spread = np.sqrt(np.maximum(seen / len(y) * (1 - seen / len(y)) * (1 / n1 + 1 / n0), 1e-12))
-    contrast = np.where(seen >= min_texts, np.abs(toxic / n1 - clean / n0) / spread, 0)
-    kept = np.argsort(-contrast, kind="stable")[:max_terms]
-    kept = kept[contrast[kept] > 3]
+    seen = np.zeros(BUCKETS, np.int64)
+    for text in texts:
+        seen[text] += 1
+    kept = np.flatnonzero(seen >= min_texts)
     rows[kept] = np.arange(1, len(kept) + 1)
+    used = [r[r > 0] for r in (rows[t] for t in texts)]
 
-    x = np.zeros((len(texts), len(kept) + 1), np.float32)
-    for i, t in enumerate(texts):
-        x[i, rows[t]] = 1
-    x[:, 0] = 0
     random = np.random.default_rng(seed)
-    w = np.zeros(x.shape[1])
-    v = random.normal(0, 0.01, (x.shape[1], factors))
-    b = np.array([bias])
-    params, moments = [b, w, v], [[np.zeros_like(p), np.zeros_like(p)] for p in (b, w, v)]
-    step = 0
-    for _ in range(epochs):
+    w = _Sparse(np.zeros(len(kept) + 1), rate=0.1, l1=50.0)
+    v = _Sparse(random.normal(0, 0.05, (len(kept) + 1, factors)), rate=0.2, l1=10.0)
+    bias_squares, number = 1.0, np.zeros(len(kept) + 1, np.int64)
+    for _ in range(epochs or min(10, max(3, 40_000 // len(texts)))):
         order = random.permutation(len(texts))
-        for at in range(0, len(order), 512):
-            batch = order[at : at + 512]
-            xb = x[batch]
-            sums = xb @ v
-            margin = b[0] + xb @ w + 0.5 * (sums**2 - xb @ v**2).sum(axis=1)
-            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[batch]) / len(batch)
-            gradients = [
-                np.array([error.sum()]),
-                xb.T @ error + decay * w,
-                xb.T @ (error[:, None] * sums) - (xb.T @ error)[:, None] * v + decay * v,
-            ]
-            step += 1
-            for p, g, m in zip(params, gradients, moments):
-                m[0] = 0.9 * m[0] + 0.1 * g
-                m[1] = 0.999 * m[1] + 0.001 * g * g
-                p -= rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.999**step)) + 1e-8)
-    return FactorizationMachine(float(b[0]), rows, w, v)
+        for at in range(0, len(order), batch):
+            chosen = order[at : at + batch]
+            sizes = np.array([len(used[i]) for i in chosen])
+            occurring = np.concatenate([used[i] for i in chosen])
+            terms = np.flatnonzero(np.bincount(occurring, minlength=len(number)))
+            number[terms] = np.arange(len(terms))
+            place = number[occurring]
+            text, n = np.repeat(np.arange(len(chosen)), sizes), len(chosen)
+            share = (1 / np.sqrt(np.maximum(sizes, 1)))[text]
+            own = v.value[terms][place] * share[:, None]
+            sums = np.stack([np.bincount(text, own[:, f], n) for f in range(factors)], axis=1)
+            pairs = 0.5 * ((sums**2).sum(axis=1) - np.bincount(text, (own**2).sum(axis=1), n))
+            error = _probability(bias + np.bincount(text, w.value[terms][place], n) + pairs) - y[chosen]
+            error *= np.where(y[chosen] > 0, positive_weight, 1)
+
+            bias_squares += error.sum() ** 2
+            bias -= 0.1 * error.sum() / np.sqrt(bias_squares)
+            w.update(terms, np.bincount(place, error[text], len(terms)))
+            pull = (error[text] * share)[:, None] * (sums[text] - own)
+            v.update(terms, np.stack([np.bincount(place, pull[:, f], len(terms)) for f in range(factors)], axis=1))
+    v.value[0] = 0
+    return FactorizationMachine(float(bias), rows, w.value.astype(np.float32), v.value.astype(np.float32))
 
 
 def train(labelled: DataFrame) -> FactorizationMachine:
-    """Fit to a table of ``text`` and ``label`` of bounded size, such as ``training.examples`` gives."""
+    """Fit to a table of ``text`` and ``label`` of bounded size, such as ``training.examples`` gives.
+
+    Only the terms' numbers travel to the task that fits, and only the model
+    to the driver. A table without rows gives a model that calls texts neither
+    toxic nor clean.
+    """
 
     @F.pandas_udf("array<int>")
     def terms_of(texts: pd.Series) -> pd.Series:
         return texts.map(hashed_terms)
 
-    rows = labelled.select(terms_of("text").alias("terms"), "label").toPandas()
-    return fit([np.asarray(w, np.int32) for w in rows["terms"]], rows["label"].to_numpy(np.float64))
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, labels = [], []
+        for rows in batches:
+            texts += [np.asarray(t, np.int32) for t in rows["terms"]]
+            labels += rows["label"].to_list()
+        if texts:
+            yield pd.DataFrame({"model": [pickle.dumps(fit(texts, np.array(labels)))]})
+
+    terms = labelled.select(F.xxhash64("text").alias("order"), terms_of("text").alias("terms"), "label")
+    in_one_task = terms.repartition(1).sortWithinPartitions("order", "label").select("terms", "label")
+    model = in_one_task.mapInPandas(fitted, "model binary").first()
+    return pickle.loads(model["model"]) if model else fit([], np.empty(0))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
-    """Score of a text, 0 to 1, higher for likelier toxic; null counts as empty."""
+    """Score of a text, 0 to 1, higher for likelier toxic; null counts as empty.
+
+    Repeated texts get equal scores, and an empty table has none.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
