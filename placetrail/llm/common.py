@@ -25,6 +25,19 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with the row of ``groups`` that has their ``key``.
+
+    ``groups`` has one row a key and says in ``n`` how many rows share it. Keys
+    with very many rows, a million at most, are broadcast, so that their rows
+    don't all meet in one task. ``rows`` and ``groups`` should be stored.
+    """
+    many = max(1000, (groups.agg(F.sum("n")).first()[0] or 0) // 1_000_000)
+    large = F.broadcast(groups.filter(F.col("n") > many))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.filter(F.col("n") <= many), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     """``rows`` with ``pos``, their place in their group from 0 on, and ``n``, the group's size.
 

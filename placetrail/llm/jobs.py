@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, with every text's digest."""
-    return exact_dedup.exact_copies(read_documents(spark, data_dir), all_hashes=True)
+    return exact_dedup.exact_copies(read_documents(spark, data_dir), all_hashes=True, in_files=True)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetrail.llm.common import filled, stored
+from placetrail.llm.common import filled, join_groups, stored
 from placetrail.llm.components import connected_components
+from placetrail.llm.stored_rows import StoredRows
 
 BITS = 64
 BUCKET_LIMIT = 4096
@@ -164,33 +165,33 @@ def near_duplicates(
     smallest id; an empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col))
-    values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     roots = connected_components(fingerprint_links(values.select("fingerprint"), radius, bucket_limit))
     member = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first_id", "n", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(member.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
+    placed = stored(member.join(groups, "root").select("fingerprint", "component_id", "n"))
+    return join_groups(prints, placed, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(
-    docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text", in_files: bool = False
 ) -> DataFrame:
     """``docs`` with exactly one row of each group of near-duplicates.
 
     The row with the smallest id stays; null ids come last, and of rows that
-    share the smallest id one stays. Rows are told apart by a number stored
-    with them, so missing and repeated ids remove no other row. Columns are
-    unchanged.
+    share the smallest id one stays. Rows are told apart by their place in the
+    stored table, so missing and repeated ids remove no other row. Columns are
+    unchanged, and an empty table gives an empty result. ``in_files`` is
+    explained at ``StoredRows``.
     """
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    numbered = stored(docs.select(whole_row.alias("doc"), F.monotonically_increasing_id().alias("row")))
+    table = StoredRows(docs, in_files)
     doc_id = F.col(f"doc.`{id_col}`")
-    ranked = numbered.select(
-        F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("rank"), F.col(f"doc.`{text_col}`").alias("text")
+    ranked = table.rows.select(
+        F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "address").alias("rank"), F.col(f"doc.`{text_col}`").alias("text")
     )
     groups = near_duplicates(ranked, shingle_words, radius, "rank", "text")
-    dropped = groups.filter("doc_id.row <> component_id.row").select("doc_id.row")
-    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+    return table.without(groups.filter("doc_id.address <> component_id.address").select("doc_id.address"))
