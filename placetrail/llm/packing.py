@@ -12,24 +12,30 @@ the work spreads; a batch wastes a sequence or so at its end.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placetrail.llm.common import filled, stored
 
 BATCH = 16_384
+BATCH_BYTES = 1 << 26  # of text, where token ids are packed with their pieces
 TEXTS_AT_ONCE = 256
 
 # How byte-level BPE splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
+# White space as the split pattern understands it.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -44,10 +50,27 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], np.float64)
 
 
-def byte_bpe(ranks: bytes) -> tiktoken.Encoding:
+def byte_bpe(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The encoder for a rank file: one base64 token and its id per line."""
     merges = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+
+
+def encode(text: str, ordinary: tiktoken.Encoding, whole: tiktoken.Encoding) -> np.ndarray:
+    """Token ids of a text; its special tokens count as such.
+
+    The split pattern looks ahead from every character of a run of white space,
+    which fails on very long runs. Such a run is one token sequence up to its
+    last character (or to its end, where the text or its part before a special
+    token ends too), and nothing merges across its ends, so it is encoded apart, by the encoder ``whole`` that never splits.
+    """
+    ids, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        ends = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() - (not ends)
+        ids += [ordinary.encode_to_numpy(text[at : run.start()], allowed_special="all"), whole.encode_to_numpy(text[run.start() : end])]
+        at = end
+    return np.concatenate([*ids, ordinary.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def token_pieces(
@@ -58,26 +81,32 @@ def token_pieces(
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers and
     ``start`` is the number of the document's ids before the piece. Null and
     empty texts give one piece with the end mark alone. Repeated rows are cut
-    each. The vocabulary file is read here and travels with the tasks.
+    each, ids of any type stay as they are, and an empty table gives an empty
+    result. The vocabulary file is read here and travels with the tasks.
     """
     with open(ranks_path, "rb") as f:
         ranks = f.read()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_bpe(ranks)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordinary, whole = byte_bpe(ranks), byte_bpe(ranks, r"(?s).+")
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 rows = []
-                for doc, text in batch.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False):
-                    ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                for doc, text in enumerate(part.column("text").to_pylist()):
+                    ids = np.append(encode(text, ordinary, whole), end_id).astype("<u4")
                     first = len(ids) % max_tokens or max_tokens
                     for k, start in enumerate([0, *range(first, len(ids), max_tokens)]):
-                        part = ids[start : first if k == 0 else start + max_tokens]
-                        rows.append((doc, k, start, len(part), part.tobytes()))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch.dtypes.iloc[0]})
+                        piece = ids[start : first if k == 0 else start + max_tokens]
+                        rows.append((doc, k, start, len(piece), piece.tobytes()))
+                doc, *columns = zip(*rows)
+                types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                arrays = [part.column("doc_id").take(pa.array(doc)), *map(pa.array, columns, types)]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), filled(text_col).alias("text"))
-    return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(F.col(id_col).alias("doc_id"), filled(text_col).alias("text"))
+    schema = T.StructType([texts.schema["doc_id"]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
+    return texts.mapInArrow(cut, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +145,17 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
+def _placed(pieces: DataFrame, capacity: Capacity, arrange: Callable[[pa.Table], pa.Table], schema: T.StructType) -> DataFrame:
+    """``arrange`` applied to each batch of pieces, which have ``sequence_id`` and ``offset`` by then."""
+
+    def place(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        bins, offsets = best_fit(group["length"].to_numpy(), capacity)
+        group = group.drop_columns(["_batch"]).append_column("sequence_id", pa.array(key[0].as_py() * (1 << 32) + bins))
+        return arrange(group.append_column("offset", pa.array(offsets)))
+
+    return pieces.groupBy("_batch").applyInArrow(place, schema)
+
+
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), batch: int = BATCH) -> DataFrame:
     """The columns of ``pieces`` with ``sequence_id`` and ``offset``.
 
@@ -125,14 +165,40 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), batch: int = BATCH)
     """
     rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()))
     batches = rows.count() // batch + 1
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    dealt = rows.withColumn("_batch", F.pmod(F.xxhash64("_row"), F.lit(batches))).drop("_row")
+    schema = T.StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
+    return _placed(dealt, capacity, lambda placed: placed, schema)
 
-    def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = best_fit(group["length"].to_numpy(), capacity)
-        return group.drop(columns=["_row", "_batch"]).assign(sequence_id=key[0] * (1 << 32) + bins, offset=offsets)
 
-    dealt = rows.withColumn("_batch", F.pmod(F.xxhash64("_row"), F.lit(batches)))
-    return dealt.groupBy("_batch").applyInPandas(place, schema)
+def packed_sequences(
+    docs: DataFrame, ranks_path: str, capacity: Capacity = Capacity(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row a training sequence: ``sequence_id``, ``ids`` and ``pieces``.
+
+    Cuts documents as ``token_pieces`` does. ``ids`` are the sequence's token
+    ids in the same form, and ``pieces`` lists ``doc_id``, ``piece``, ``start``,
+    ``length`` and ``offset`` in order. Ids move once, to the task that packs
+    them. Repeated and null document ids do no harm; an empty table gives an
+    empty result.
+    """
+    pieces = token_pieces(docs, ranks_path, capacity.tokens, id_col=id_col, text_col=text_col)
+    documents, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col(text_col)))).first()
+    batches = max(documents // BATCH, (size or 0) // BATCH_BYTES) + 1
+    columns = ["doc_id", "piece", "start", "length", "offset"]
+    listed = T.StructType([pieces.schema[c] for c in columns[:-1]]).add("offset", "long")
+    schema = T.StructType().add("sequence_id", "long").add("ids", "binary").add("pieces", T.ArrayType(listed))
+
+    def join(placed: pa.Table) -> pa.Table:
+        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
+        sequence, ids = placed["sequence_id"].to_numpy(), placed["ids"].to_pylist()
+        starts = np.flatnonzero(np.diff(sequence, prepend=-1))
+        ends = np.append(starts[1:], len(ids))
+        rows = pa.StructArray.from_arrays([placed[c].combine_chunks() for c in columns], columns)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), rows)
+        return pa.table({"sequence_id": sequence[starts], "ids": [b"".join(ids[a:b]) for a, b in zip(starts, ends)], "pieces": lists})
+
+    dealt = pieces.withColumn("_batch", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches)))
+    return _placed(dealt, capacity, join, schema)
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
