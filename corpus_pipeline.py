@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a SparkSession, the documents that the previous one kept and
-the folder of tables, and returns a DataFrame. All but the last return the
-columns of ``documents``, so stages can be left out or run again on their own.
+Each stage takes a SparkSession, the documents that the previous one kept, read
+from files, and the folder of tables, and returns a DataFrame. Every stage gives
+an empty result for an empty table. All but the last return the columns of
+``documents``, so stages can be left out or run again on their own.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, in_files=True)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_dedup.one_of_each_group(docs, shingle_words=4, radius=4)
+    return near_dedup.one_of_each_group(docs, shingle_words=4, radius=4, in_files=True)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_file(jobs.BYTE_BPE))
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Training sequences: token ids, and which piece of which document lies where."""
+    packed = packing.packed_sequences(docs, jobs.tokenizer_file(jobs.BYTE_BPE))
+    return packed.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
