@@ -26,6 +26,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 ASSIGN_VALUE_CHARS = 6
+CHUNK = 128
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random_hex", "random_base64")
@@ -58,6 +59,25 @@ PLACEHOLDERS = r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?i:example|placeholde
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
+def _chunks(items: Column) -> Column:
+    """The array in parts of ``CHUNK`` elements.
+
+    Spark copies an array to append to it, so long results are built in parts.
+    """
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(CHUNK))).otherwise(F.array().cast("array<int>"))
+    return let(items, lambda all_items: F.transform(starts, lambda at: F.slice(all_items, at, CHUNK)))
+
+
+def _running(items: Column, begin: Column, size, place, result: str) -> Column:
+    """``place(begin, item)`` of each item, where ``begin`` grows by the ``size`` of every item before it."""
+    start = F.struct(begin.alias("at"), F.array().cast(f"array<{result}>").alias("out"))
+
+    def step(state: Column, x: Column) -> Column:
+        return F.struct((state["at"] + size(x)).alias("at"), F.concat(state["out"], F.array(place(state["at"], x))).alias("out"))
+
+    return F.aggregate(items, start, step, lambda state: state["out"])
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches with their offsets in code points."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
@@ -65,14 +85,19 @@ def _matches(text: Column, pattern: str) -> Column:
     steps = let(
         gaps, lambda g: F.transform(found, lambda m, i: F.struct(g[i].alias("gap"), F.length(m).alias("n"), m.alias("m")))
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,m:string>>").alias("out"))
+    length = lambda x: x["gap"] + x["n"]
+    parts = F.transform(
+        _chunks(steps), lambda part: F.struct(F.aggregate(part, F.lit(0), lambda n, x: n + length(x)).alias("n"), part.alias("part"))
+    )
+    step_type = "struct<gap:int,n:int,m:string>"
+    placed = _running(
+        parts, F.lit(0), lambda p: p["n"], lambda at, p: F.struct(at.alias("at"), p["part"].alias("part")), f"struct<at:int,part:array<{step_type}>>"
+    )
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), (begin + x["n"]).alias("end"), x["m"].alias("m"))
-        return F.struct((begin + x["n"]).alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+    def span(at: Column, x: Column) -> Column:
+        return F.struct((at + x["gap"]).alias("start"), (at + length(x)).alias("end"), x["m"].alias("m"))
 
-    return F.aggregate(steps, start, step, lambda state: state["out"])
+    return F.flatten(F.transform(placed, lambda p: _running(p["part"], p["at"], length, span, "struct<start:int,end:int,m:string>")))
 
 
 def _ranked(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -132,7 +157,14 @@ def _random(cls: CharacterClass):
 
 
 def _apart(spans: Column, others: Column) -> Column:
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    """The spans that overlap none of the others. Whole parts of those are passed over by their reach."""
+    reach = lambda part: F.struct(
+        F.array_min(F.transform(part, lambda o: o["start"])).alias("start"), F.array_max(F.transform(part, lambda o: o["end"])).alias("end"), part.alias("part")
+    )
+    overlap = lambda s, o: (s["start"] < o["end"]) & (o["start"] < s["end"])
+    parts = F.transform(_chunks(F.array_sort(others)), reach)
+    free = lambda all_parts: F.filter(spans, lambda s: ~F.exists(all_parts, lambda p: overlap(s, p) & F.exists(p["part"], lambda o: overlap(s, o))))
+    return F.when(F.size(spans) > 0, let(parts, free)).otherwise(spans)
 
 
 def _all_spans(texts: DataFrame, *keep: str) -> DataFrame:
@@ -179,15 +211,25 @@ def redact(docs: DataFrame, placeholder: str = "[secret]", text_col: str = "text
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     spans = _all_spans(docs.select(whole.alias("doc"), filled(text_col).alias("text")), "doc")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        put = F.when(s["start"] >= state["at"], F.concat(before, F.lit(placeholder))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], put).alias("out"))
+    def part(begin: Column, spans: Column) -> Column:
+        """The text from ``begin`` to the last end of some spans, without them."""
+        text = F.substring(F.col("text"), begin + 1, F.greatest(F.array_max(F.transform(spans, lambda s: s["end"])) - begin, F.lit(0)))
+
+        def step(state: Column, s: Column) -> Column:
+            before = F.substring(state["text"], state["at"] - begin + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            put = F.when(s["start"] >= state["at"], F.concat(before, F.lit(placeholder))).otherwise(F.lit(""))
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], put).alias("out"), state["text"].alias("text"))
+
+        state = F.struct(begin.alias("at"), F.lit("").alias("out"), text.alias("text"))
+        return F.aggregate(spans, state, step, lambda state: F.struct(state["at"].alias("at"), state["out"].alias("out")))
+
+    def join(state: Column, spans: Column) -> Column:
+        return let(part(state["at"], spans), lambda p: F.struct(p["at"].alias("at"), F.concat(state["out"], F.array(p["out"])).alias("out")))
 
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    cleaned = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col(f"doc.`{text_col}`"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+    cleaned = F.when(F.size("spans") > 0, F.aggregate(_chunks(F.col("spans")), start, join, rest)).otherwise(F.col(f"doc.`{text_col}`"))
     columns = []
     for field in docs.schema:
         value = F.col(f"doc.`{field.name}`")
