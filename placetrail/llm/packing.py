@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from placetrail.llm.common import filled, stored
 
 BATCH = 16_384
-BATCH_BYTES = 1 << 26  # of text, where token ids are packed with their pieces
+BATCH_BYTES = 1 << 24  # of text, where token ids are packed with their pieces
 TEXTS_AT_ONCE = 256
 
 # How byte-level BPE splits a text before merging, and its one special token.
