@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, channels, enrich, events, mobility, places, quality, social
+from placetrail.operators import activity, channels, enrich, events, interactions, mobility, places, quality, social, tiles
 from placetrail.plans import incremental, refresh
 from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, REC_SYS_SCHEMA
 from placetrail.streaming import jobs as streaming
@@ -523,3 +523,31 @@ def current_city_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return streaming.read_current_city(spark, table)
+
+
+def quiet_users_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream geo_events into users' latest activity; return those silent for a week."""
+    root = fresh_folder(spark, "stream")
+    table = posixpath.join(root, "last_activity")
+    streaming.start_last_activity(spark, stream_source(data_dir), table, posixpath.join(root, "checkpoint")).awaitTermination()
+    return streaming.read_quiet_users(spark, table)
+
+
+def message_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message between two users with its reply and when that came."""
+    return interactions.message_replies(stage_events(spark, data_dir))
+
+
+def mutual_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts each two users who message each other share."""
+    return interactions.mutual_contacts(stage_events(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' sessions: events at most 30 minutes apart."""
+    return interactions.user_sessions(stage_events(spark, data_dir))
+
+
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users per map tile at zoom levels 0 to 14."""
+    return tiles.map_tiles(stage_events(spark, data_dir))

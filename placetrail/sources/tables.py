@@ -57,16 +57,38 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Partitions without a row in ``df`` are left exactly as they are; this is
-    Spark's dynamic partition overwrite.
+    Partitions without a row in ``df`` are left exactly as they are. The new
+    partitions are completed beside the table first: Spark's dynamic partition
+    overwrite removes old files before it moves new ones in, and a stop in
+    between would lose rows. :func:`finish_overwrite` then takes it up again.
     """
+    write_table(df, _changes(path), partition_by)
+    finish_overwrite(df.sparkSession, path, df.schema, partition_by)
+
+
+def _changes(path: str) -> str:
+    return path.rstrip("/") + "_changes"
+
+
+def finish_overwrite(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Carry out an overwrite whose new partitions are complete but may not all be in the table.
+
+    Call it before reading a table that a stopped run may have been writing.
+    """
+    side = _changes(path)
+    if not is_complete(spark, side):
+        return
+    new = read_table(spark, side, schema)
+    if new.isEmpty():
+        return
     (
-        df.hint("rebalance", *partition_by)
+        new.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    write_table(spark.createDataFrame([], schema), side)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
@@ -90,7 +112,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable)
             nothing.write.mode("overwrite").parquet(folder)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
@@ -106,7 +128,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     After a stop in the middle of a replacement that is the complete new
     version beside the table.
     """
-    return next((p for p in (path, _next_version(path)) if _is_complete(spark, p)), None)
+    return next((p for p in (path, _next_version(path)) if is_complete(spark, p)), None)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

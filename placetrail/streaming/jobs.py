@@ -26,6 +26,8 @@ from placetrail.plans.incremental import merge_enriched
 from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, EVENTS_SCHEMA
 from placetrail.sources.tables import (
     current_version,
+    finish_overwrite,
+    is_complete,
     materialize,
     overwrite_partitions,
     read_table,
@@ -62,6 +64,14 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+
+ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 _SURVIVOR = ["dist", "date", "event_id", "event_type", "lat", "lon", "city", "timezone"]
 
 # Hash buckets of the current-place table; a micro-batch rewrites only the
@@ -94,7 +104,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, cities: DataFrame, table
     The first batch creates the table; later ones are upserts. Returns the
     merge's changes, or None when the batch created the table.
     """
-    if not _exists(spark, table_path, EVENTS_CITY_SCHEMA):
+    if not is_complete(spark, table_path):
         write_table(events_city(batch, cities), table_path, ("date",))
         return None
     return merge_enriched(spark, table_path, events_city(batch, cities))
@@ -131,7 +141,7 @@ def _pending_keys(spark: SparkSession, state_root: str, epoch_id: int, compute)
     """
     path = posixpath.join(state_root, "pending", f"epoch={epoch_id}")
     schema = T.StructType([T.StructField("region_id", T.StringType()), T.StructField("week", T.DateType())])
-    if not _exists(spark, path, schema):
+    if not is_complete(spark, path):
         write_table(compute().select("region_id", "week").distinct(), path)
     return read_table(spark, path, schema)
 
@@ -164,6 +174,8 @@ def start_city_week_counts(
     counts_path = posixpath.join(state_root, "city_week_counts")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        finish_overwrite(spark, table_path, EVENTS_CITY_SCHEMA, ("date",))
+
         def keys() -> DataFrame:
             enriched = nearest_city(batch, cities).select("event", "city", "date")
             touched = enriched
@@ -234,6 +246,7 @@ def start_current_city(
         buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if not buckets:
             return
+        finish_overwrite(spark, table_path, LATEST_SCHEMA, ("bucket",))
         if _exists(spark, table_path, LATEST_SCHEMA):
             old = read_table(spark, table_path, LATEST_SCHEMA).where(F.col("bucket").isin(buckets))
             new = materialize(_latest_survivors(old.unionByName(new)))
@@ -269,3 +282,52 @@ def read_city_week_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """The per-(place, week) counts kept by :func:`start_city_week_counts`."""
     path = posixpath.join(state_root, "city_week_counts")
     return read_table(spark, current_version(spark, path) or path, CITY_WEEK_SCHEMA)
+
+
+def start_last_activity(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the time of each user's latest event current from the stream.
+
+    Times are kept in a table partitioned by user hash bucket; a batch raises
+    those of its users and rewrites only their buckets. Late and repeated rows
+    never lower a time, so a replay after a stop changes nothing.
+    """
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        acts = batch.select(actor_col().alias("user_id"), event_time_col().alias("last_ts")).dropna()
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
+        new = materialize(acts.groupBy("user_id", bucket).agg(F.max("last_ts").alias("last_ts")))
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        finish_overwrite(spark, table_path, ACTIVITY_SCHEMA, ("bucket",))
+        if _exists(spark, table_path, ACTIVITY_SCHEMA):
+            old = read_table(spark, table_path, ACTIVITY_SCHEMA).where(F.col("bucket").isin(buckets))
+            new = materialize(old.unionByName(new).groupBy("user_id", "bucket").agg(F.max("last_ts").alias("last_ts")))
+        overwrite_partitions(new.select(*ACTIVITY_SCHEMA.fieldNames()), table_path, ("bucket",))
+
+    writer = (
+        event_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_quiet_users(spark: SparkSession, table_path: str, min_days: int = 7) -> DataFrame:
+    """Users without an event for ``min_days`` times 24 hours before the latest event of all.
+
+    Reads the table kept by :func:`start_last_activity`. Columns: user_id,
+    last_ts, quiet_days (whole days of silence).
+    """
+    users = read_table(spark, table_path, ACTIVITY_SCHEMA)
+    now = users.agg(F.max("last_ts").alias("now"))
+    silent = F.expr("timestampdiff(DAY, last_ts, now)").cast("int")
+    return users.join(F.broadcast(now), F.lit(True)).select("user_id", "last_ts", silent.alias("quiet_days")).where(F.col("quiet_days") >= min_days)

@@ -9,8 +9,10 @@ from placetrail.operators import activity, enrich, mobility
 from placetrail.plans import incremental, refresh
 from placetrail.sources import EVENTS_CITY_SCHEMA, read_cities, read_events, read_table
 from placetrail.sources.schemas import EVENTS_SCHEMA
+from placetrail.sources import tables
 from placetrail.sources.tables import current_version, replace_table, write_table
 from placetrail.streaming import jobs as streaming
+from tests.rows import events, message
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +191,34 @@ def test_streamed_current_city_follows_the_surviving_copy(spark, two_places, scr
         streaming.start_current_city(spark, source + "/*", two_places, table, posixpath.join(scratch_dir, "c")).awaitTermination()
     want = mobility.current_city(enrich.events_city(_stage(spark, copies), two_places))
     assert _same(streaming.read_current_city(spark, table), want)
+
+
+def test_an_overwrite_stopped_after_removing_old_partitions_is_finished(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    tables.overwrite_partitions(spark.createDataFrame([("a", 1), ("b", 2)], "value string, day int"), path, ("day",))
+    new = spark.createDataFrame([("c", 1), ("d", 3)], "value string, day int")
+    tables.write_table(new, tables._changes(path), ("day",))  # complete, when the run stops:
+    spark.createDataFrame([], "value string").write.mode("overwrite").parquet(f"{path}/day=1")
+    for _ in range(2):
+        tables.finish_overwrite(spark, path, new.schema, ("day",))
+        assert sorted(map(tuple, spark.read.schema(new.schema).parquet(path).collect())) == [("b", 2), ("c", 1), ("d", 3)]
+
+
+def test_users_are_updated_when_a_run_stopped_after_the_merge(spark, two_places, scratch_dir):
+    first = events(spark, [(1, message(1, "2024-03-01 10:00:00"), "message", 0.0, 0.1, "2024-03-01")])
+    later = events(spark, [(2, message(1, "2024-03-02 10:00:00"), "message", 10.0, 10.0, "2024-03-02")])
+    refresh.refresh_marts(spark, *_written(first, two_places, scratch_dir), scratch_dir)
+    path, users = refresh.table_path(scratch_dir, "events_city"), refresh.table_path(scratch_dir, "dm_user")
+    incremental.merge_delivery(spark, path, later, two_places)  # and no update of the users
+    again = incremental.merge_delivery(spark, path, later, two_places)
+    assert not again.dates
+    updated = incremental.update_user_mart(spark, users, path, again)
+    rebuilt = mobility.user_mart(enrich.events_city(first.unionByName(later), two_places))
+    assert sorted(map(str, updated.collect())) == sorted(map(str, rebuilt.select(*updated.columns).collect()))
+
+
+def _written(rows, places, folder):
+    paths = f"{folder}/stage_events", f"{folder}/stage_cities"
+    for table, path in zip((rows, places), paths):
+        table.write.parquet(path)
+    return paths
