@@ -48,6 +48,12 @@ def test_invalid_cities_compare_names_without_case_and_white_space(spark):
     assert got == {i: {"duplicate_name"} for i in (1, 2, 3, 4)} | {5: {"out_of_range", "bad_zone"}}
 
 
+def test_names_of_white_space_alone_are_no_names(spark):
+    names = [None, "", " \t", "\u00a0\u00a0\u2003", "\u00a0A"]
+    places = r.cities(spark, [(i, name, 1.0, 1.0, "Asia/Tokyo") for i, name in enumerate(names)])
+    assert {x["id"] for x in quality.invalid_cities(places).collect() if "no_name" in x["reasons"]} == {0, 1, 2, 3}
+
+
 def test_sampled_enrichment_is_the_enrichment_of_a_sample(spark):
     places = r.cities(spark, [(1, "Foo", 0.0, 0.0, "Asia/Tokyo")])
     events = r.events(
