@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from placetrail.functions.times import local_wall_clock, month_start, parse_utc, week_start
 from placetrail.operators.events import actor_col, actor_rows, placed_rows
+from placetrail.sources.tables import materialize
 
 EVENT_KINDS = ("message", "reaction", "subscription")
 
@@ -391,3 +392,25 @@ def daily_city_activity(events_city: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == "subscription").alias("subscriptions"),
         F.count_distinct("user_id").alias("users"),
     )
+
+
+def activity_anomalies(events_city: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Days on which a place was unusually busy or quiet for that weekday.
+
+    A day is compared with the place's median for its weekday. It is unusual if
+    it is off by at least ``factor`` times the place's median deviation (1 at
+    least). Days of the table without any event of the place count as 0.
+    Columns: region_id, date, events, expected, spread.
+    """
+    daily = materialize(events_city.groupBy(F.col("city").alias("region_id"), "date").agg(F.count(F.lit(1)).alias("events")))
+    days = daily.agg(F.collect_set("date")).scalar()
+    every_day = daily.where("region_id is not null").select("region_id").distinct().withColumn("date", F.explode(days))
+    place, weekday = Window.partitionBy("region_id"), Window.partitionBy("region_id", F.weekday("date"))
+    off = F.abs(F.col("events") - F.col("expected"))
+    return (
+        every_day.join(daily, ["region_id", "date"], "left")
+        .select("region_id", "date", F.coalesce("events", F.lit(0)).cast("long").alias("events"))
+        .withColumn("expected", F.median("events").over(weekday))
+        .withColumn("spread", F.greatest(F.median(off).over(place), F.lit(1.0)))
+        .where(off >= factor * F.col("spread"))
+    )

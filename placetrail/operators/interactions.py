@@ -1,4 +1,4 @@
-"""How users act over time and with each other: sessions, replies and shared contacts."""
+"""How users act over time and with each other: sessions, replies, shared contacts and influence."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from placetrail.functions.times import epoch_micros
 from placetrail.operators.channels import message_contacts
 from placetrail.operators.enrich import dedupe_events
 from placetrail.operators.events import with_actor_and_time
+from placetrail.operators.graph import influence
 
 
 def user_sessions(events: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
@@ -77,3 +78,15 @@ def mutual_contacts(events: DataFrame) -> DataFrame:
     sides = triangles.select(F.explode(F.array(*[F.struct(F.least(x, y).alias("user_a"), F.greatest(x, y).alias("user_b")) for x, y in ((u, v), (u, w), (v, w))])).alias("side"))
     counts = sides.groupBy("side.user_a", "side.user_b").agg(F.count("*").alias("mutual"))
     return pairs.join(counts, ["user_a", "user_b"], "left").select("user_a", "user_b", F.coalesce("mutual", F.lit(0)).cast("long").alias("mutual"))
+
+
+def contact_influence(events: DataFrame) -> DataFrame:
+    """How central each user is in the network of who messages whom.
+
+    A user counts for more the more users write to them, and the more those
+    count themselves and the fewer others they write to. Repeated messages
+    change nothing. Columns: user_id, influence (all values sum to 1).
+    """
+    sender, recipient = F.col("event.message_from"), F.col("event.message_to")
+    links = events.where(sender != recipient).select(sender.alias("sender"), recipient.alias("recipient")).distinct()
+    return influence(links).withColumnRenamed("node", "user_id")

@@ -21,9 +21,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, channels, enrich, events, interactions, mobility, places, quality, social, tiles
+from placetrail.operators import activity, audience, channels, enrich, events, interactions, mobility, places, quality, social, tiles
 from placetrail.plans import incremental, refresh
-from placetrail.sources.schemas import EVENTS_CITY_SCHEMA, REC_SYS_SCHEMA
+from placetrail.sources.schemas import AD_AUDIENCE_SCHEMA, EVENTS_CITY_SCHEMA, REC_SYS_SCHEMA
 from placetrail.streaming import jobs as streaming
 from placetrail.sources.tables import checkpoint_dir, read_cities, read_events, read_table, write_table
 
@@ -551,3 +551,28 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users per map tile at zoom levels 0 to 14."""
     return tiles.map_tiles(stage_events(spark, data_dir))
+
+
+def hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas with at least 50 events in every cell of a hundredth of a degree."""
+    return tiles.hot_spots(stage_events(spark, data_dir))
+
+
+def contact_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each user is among those who message each other."""
+    return interactions.contact_influence(stage_events(spark, data_dir))
+
+
+def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a place was unusually busy or quiet for that weekday."""
+    return activity.activity_anomalies(detail_table(spark, data_dir))
+
+
+def ad_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write dm_user and from it ad_audience, partitioned by current place; return the latter as written."""
+    root = fresh_folder(spark, "marts")
+    refresh.build_user_mart(spark, root, events_city_path=detail_path(spark, data_dir))
+    found = audience.ad_audience(refresh.read_mart(spark, root, "dm_user"), detail_table(spark, data_dir), channel_memberships(spark, data_dir))
+    path = posixpath.join(root, "ad_audience")
+    write_table(found, path, ("act_city",))
+    return read_table(spark, path, AD_AUDIENCE_SCHEMA)

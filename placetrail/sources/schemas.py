@@ -81,3 +81,13 @@ REC_SYS_SCHEMA = T.StructType(
         T.StructField("local_time", T.TimestampNTZType()),
     ]
 )
+
+AD_AUDIENCE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("act_city", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("best_hour", T.IntegerType()),
+        T.StructField("channels", T.ArrayType(T.LongType())),
+    ]
+)
