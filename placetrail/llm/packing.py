@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,13 +190,16 @@ def packed_sequences(
     schema = T.StructType().add("sequence_id", "long").add("ids", "binary").add("pieces", T.ArrayType(listed))
 
     def join(placed: pa.Table) -> pa.Table:
-        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
-        sequence, ids = placed["sequence_id"].to_numpy(), placed["ids"].to_pylist()
+        placed = placed.take(pc.sort_indices(placed.select(["sequence_id", "offset"]), [("sequence_id", "ascending"), ("offset", "ascending")]))
+        sequence, ids = placed["sequence_id"].to_numpy(), placed["ids"].combine_chunks()
         starts = np.flatnonzero(np.diff(sequence, prepend=-1))
-        ends = np.append(starts[1:], len(ids))
+        bounds = np.append(starts, len(ids)).astype(np.int32)
+        # The pieces' ids already lie one after the other in memory, so a sequence only needs its bounds there.
+        _, ends, data = ids.buffers()
+        limits = np.frombuffer(ends, np.int32)[ids.offset + bounds]
+        joined = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(limits), data])
         rows = pa.StructArray.from_arrays([placed[c].combine_chunks() for c in columns], columns)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), rows)
-        return pa.table({"sequence_id": sequence[starts], "ids": [b"".join(ids[a:b]) for a, b in zip(starts, ends)], "pieces": lists})
+        return pa.table({"sequence_id": sequence[starts], "ids": joined, "pieces": pa.ListArray.from_arrays(pa.array(bounds), rows)})
 
     dealt = pieces.withColumn("_batch", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches)))
     return _placed(dealt, capacity, join, schema)
