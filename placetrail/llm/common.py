@@ -3,26 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from placetrail.sources.tables import checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet into the session's shared folder and read it back.
-
-    Later steps then start from files every executor can read, whatever
-    executors were lost meanwhile, and read only the columns they use.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_dir(spark), "placetrail", f"step-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from placetrail.sources.tables import materialize as stored
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:

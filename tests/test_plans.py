@@ -222,3 +222,11 @@ def _written(rows, places, folder):
     for table, path in zip((rows, places), paths):
         table.write.parquet(path)
     return paths
+
+
+def test_steps_between_are_kept_compressed(spark):
+    texts = spark.range(20000).select("id", F.lit("the same long text " * 20).alias("text"))
+    kept = tables.materialize(texts)
+    assert kept.count() == 20000 and kept.select("text").distinct().count() == 1
+    sizes = kept.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert sum(r["file_size"] for r in sizes) < 1_000_000
