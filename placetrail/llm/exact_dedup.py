@@ -26,28 +26,29 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, _RUNS, " ")
 
 
-def _compared(table: StoredRows, id_col: str, text_col: str, all_hashes: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _compared(table: StoredRows, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows, those hashed in full, and those with a copy, by ``address``.
 
     All have ``doc_id``, hashed rows ``text_sha256`` as well, and those with a
     copy the group's size ``n`` and the id and address to ``keep``.
     """
     content = single_spaced(filled(f"doc.`{text_col}`"))
-    columns = [F.col(f"doc.`{id_col}`").alias("doc_id"), F.col("address")]
-    full = F.sha2(content, 256).alias("text_sha256")
-    if all_hashes:
-        rows = hashed = stored(table.rows.select(*columns, full))
-    else:
-        # Length, then prefix: counts combine before the shuffle, so one group
-        # with a third of all rows is as cheap as any other.
-        key = F.struct(F.octet_length(content).alias("size"), F.xxhash64(F.substring(content, 1, PREFIX_CHARS)).alias("prefix"))
-        rows = stored(table.rows.select(*columns, key.alias("key")))
-        shared = stored(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
-        hashed = stored(table.only(join_groups(rows, shared, "key")).select(*columns, full))
+    # Length, then prefix: counts combine before the shuffle, so one group
+    # with a third of all rows is as cheap as any other.
+    key = F.struct(F.octet_length(content).alias("size"), F.xxhash64(F.substring(content, 1, PREFIX_CHARS)).alias("prefix"))
+    rows = stored(table.rows.select(F.col(f"doc.`{id_col}`").alias("doc_id"), "address", key.alias("key")))
+    shared = stored(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    hashed = stored(_hashed(table.only(join_groups(rows, shared, "key")), id_col, text_col))
     groups = hashed.groupBy("text_sha256").agg(F.min(F.struct("doc_id", "address")).alias("keep"), F.count("*").alias("n"))
     return rows, hashed, join_groups(hashed, stored(groups.filter("n > 1")), "text_sha256")
 
 
+def _hashed(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``address`` and the full hash of rows of a stored table."""
+    full = F.sha2(single_spaced(filled(f"doc.`{text_col}`")), 256)
+    return rows.select(F.col(f"doc.`{id_col}`").alias("doc_id"), "address", full.alias("text_sha256"))
+
+
 def exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", all_hashes: bool = False, in_files: bool = False
 ) -> DataFrame:
@@ -56,15 +57,18 @@ def exact_copies(
     Returns ``doc_id``, ``keep_id`` (id of the row that stays: the smallest),
     ``group_size``, ``kept`` and ``text_sha256`` (lowercase hex of the
     normalised text in UTF-8; null where the refinement needed no full hash,
-    unless ``all_hashes`` asks for it everywhere).
+    unless ``all_hashes`` asks for it everywhere: the other texts are then hashed
+    after the refinement, for their digest alone).
 
     Null and empty texts are copies of each other. Of repeated rows with one
     id and text exactly one is kept. Null ids sort first. An empty table gives
     an empty result. ``in_files`` is explained at ``StoredRows``.
     """
     table = StoredRows(docs.select(f"`{id_col}`", f"`{text_col}`"), in_files)
-    rows, hashed, copies = _compared(table, id_col, text_col, all_hashes)
-    if not all_hashes:
+    rows, hashed, copies = _compared(table, id_col, text_col)
+    if all_hashes:
+        rows = hashed.unionByName(_hashed(table.others(hashed), id_col, text_col))
+    else:
         rows = rows.join(hashed.select("address", "text_sha256"), "address", "left")
     return rows.join(copies.select("address", "keep", "n"), "address", "left").select(
         "doc_id",
@@ -83,5 +87,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     An empty table gives an empty result. ``in_files`` is explained at ``StoredRows``.
     """
     table = StoredRows(docs, in_files)
-    _, _, copies = _compared(table, id_col, text_col, all_hashes=False)
+    _, _, copies = _compared(table, id_col, text_col)
     return table.without(copies.filter("address <> keep.address"))

@@ -70,3 +70,7 @@ class StoredRows:
     def only(self, addresses: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         """``doc`` and ``address`` of the rows at ``addresses``."""
         return self._matched(addresses, "left_semi", broadcast_rows)
+
+    def others(self, addresses: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+        """``doc`` and ``address`` of the rows not at ``addresses``."""
+        return self._matched(addresses, "left_anti", broadcast_rows)
