@@ -80,3 +80,18 @@ def test_previous_row_with_hot_keys_matches_plain_lag(spark):
     cols = ["k", "ts", "eid", "v", "prev_v", "prev_eid"]
     assert split.select(*cols).exceptAll(plain.select(*cols)).count() == 0
     assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
+
+
+def test_rows_of_a_hot_key_are_not_joined_by_key(spark):
+    rows = spark.range(1000).select(
+        (F.col("id") % 2).alias("k"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"), F.col("id").alias("eid")
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        found = with_previous(rows, "k", "ts", ["eid"], ["eid"], hot_rows=50)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
