@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km
-from placetrail.functions.times import epoch_micros, local_wall_clock, utc_day
+from placetrail.functions.times import epoch_micros, local_wall_clock, utc_day, week_start
 from placetrail.operators.events import placed_rows, with_actor_and_time
 from placetrail.operators.sequence import DEFAULT_HOT_ROWS, with_previous
 
@@ -99,18 +99,21 @@ def visit_starts(events_city: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> Da
 def travel_history(events_city: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each user's visits in time order and their number.
 
-    Only visit starts (far fewer rows than events) are collected per user.
+    Only visit starts (far fewer rows than events) are collected, first for each
+    week of a user, so that no task sorts all visits of a very active one.
     Columns: user_id, travel_count, travel_array.
     """
-    visits = (
+    weekly = (
         visit_starts(events_city, hot_rows=hot_rows)
-        .groupBy("user_id")
+        .groupBy("user_id", week_start(utc_day("ts")).alias("week"))
         .agg(F.sort_array(F.collect_list(F.struct("ts", "event_id", "city"))).alias("v"))
+        .select("user_id", "week", F.col("v.city").alias("cities"))
     )
+    visits = weekly.groupBy("user_id").agg(F.flatten(F.sort_array(F.collect_list(F.struct("week", "cities")))["cities"]).alias("v"))
     return visits.select(
         "user_id",
         F.size("v").cast("long").alias("travel_count"),
-        F.transform("v", lambda x: x["city"]).alias("travel_array"),
+        F.col("v").alias("travel_array"),
     )
 
 
