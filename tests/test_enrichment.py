@@ -63,6 +63,27 @@ def test_dedupe_prefers_located_copy(spark, places):
     assert raw[5]["lat"] == 0.0
 
 
+def _before_shuffle(df):
+    """The part of the plan that runs before the rows are shuffled."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_texts_are_not_sorted_before_the_shuffle(spark, places):
+    ev = R.events(spark, [(i, R.message(i, "2024-01-02 10:00:00"), "message", 0.0, 0.1, "2024-01-02") for i in range(5)])
+    for found in (enrich.dedupe_events(ev), enrich.events_city(ev, places)):
+        assert "partial_min" not in _before_shuffle(found)
+        assert found.count() == 5
+
+
+def test_much_repeated_payload_gives_one_row(spark):
+    same, other = R.reaction(7, "2024-01-02 10:00:00"), R.reaction(8, "2024-01-02 10:00:00")
+    rows = [(i, same, "reaction", 0.0, 0.1, "2024-01-02") for i in range(20, 0, -1)]
+    ev = R.events(spark, [*rows, (50, other, "reaction", 0.0, 0.1, "2024-01-02")])
+    assert len(enrich._much_repeated(ev, many=10)) == 1
+    found = enrich._per_payload(ev, ev, F.min("event_id").alias("first"), many=10)
+    assert sorted(r["first"] for r in found.collect()) == [1, 50]
+
+
 def test_sample_is_repeatable_and_monotone(spark):
     ev = spark.range(20000).select(F.col("id").alias("event_id"))
     small = {r[0] for r in enrich.sample_events(ev, 0.05, 7).collect()}
