@@ -3,17 +3,16 @@
 The expensive part of suggesting friends is finding pairs of users close to
 each other. Instead of pairing every two members of a channel and testing
 distance last, positions are turned into Earth-centred coordinates in km and
-bucketed into cubes whose side is the chord of the search radius; a pair
-within the radius always lies in the same or adjacent cubes, so one
-equi-join of each cube with its 27 neighbours finds every candidate exactly
-once, including pairs across longitude 180 and near the poles. Channel,
-place and contact conditions are then checked on that much smaller set.
+bucketed into cubes twice as wide as the chord of the search radius. One side of
+a pair enters its own cube, the other every cube within the radius (3.4 on
+average), so one equi-join finds every candidate exactly once, including pairs
+across longitude 180 and near the poles. Channel, place and contact conditions
+are then checked on that much smaller set.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +25,6 @@ from placetrail.operators.events import actor_col, actor_rows, event_time_col
 # Smallest cube side in km; keeps the grid finite for a zero radius.
 MIN_CELL_KM = 1e-3
 
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-
 
 def last_position(events_city: DataFrame, skip_unlocated: bool = False) -> DataFrame:
     """Each user's position at their latest row of any type.
@@ -54,17 +51,6 @@ def _cell_size(max_km: float) -> float:
     return max(chord_km_for_arc(max_km) * (1 + 1e-9) + 1e-9, MIN_CELL_KM)
 
 
-def _with_cell(df: DataFrame, size: float) -> DataFrame:
-    x, y, z = xyz_km("lat", "lon")
-    return df.withColumns(
-        {
-            "_cx": F.floor(x / size).cast("long"),
-            "_cy": F.floor(y / size).cast("long"),
-            "_cz": F.floor(z / size).cast("long"),
-        }
-    )
-
-
 def pairs_within(
     points: DataFrame, max_km: float = 1.0, same: tuple[str, ...] = (), payload: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -73,54 +59,30 @@ def pairs_within(
     ``points`` has one row per ``user_id`` with ``lat`` and ``lon``. Columns
     in ``same`` must also be equal on both sides (they join too, narrowing
     each cube). Output: user_left < user_right, km, and each ``payload``
-    column as ``l_<c>`` and ``r_<c>``.
+    column as ``l_<c>`` and ``r_<c>``; these travel with the positions, so that a
+    condition on them is checked where a pair is found and no pair is shuffled for it.
     """
-    size = _cell_size(max_km)
-    cells = _with_cell(points.select("user_id", "lat", "lon", *same), size)
-    left = cells.select(
-        F.col("user_id").alias("user_left"),
-        F.col("lat").alias("l_lat"),
-        F.col("lon").alias("l_lon"),
-        *[F.col(c).alias(f"k_{c}") for c in same],
-        "_cx",
-        "_cy",
-        "_cz",
-    )
-    offsets = F.explode(
-        F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
-    )
-    right = cells.select(
-        F.col("user_id").alias("user_right"),
-        F.col("lat").alias("r_lat"),
-        F.col("lon").alias("r_lon"),
-        *[F.col(c).alias(f"k_{c}") for c in same],
-        "_cx",
-        "_cy",
-        "_cz",
-        offsets.alias("o"),
-    ).select(
-        "user_right",
-        "r_lat",
-        "r_lon",
-        *[f"k_{c}" for c in same],
-        (F.col("_cx") + F.col("o.dx")).alias("_cx"),
-        (F.col("_cy") + F.col("o.dy")).alias("_cy"),
-        (F.col("_cz") + F.col("o.dz")).alias("_cz"),
-    )
-    keys = ["_cx", "_cy", "_cz", *[f"k_{c}" for c in same]]
-    joined = left.join(right, keys).where(F.col("user_left") < F.col("user_right"))
-    km = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
-    near = (
-        joined.withColumn("km", km)
+    reach = _cell_size(max_km)
+    axes = dict(zip(("_cx", "_cy", "_cz"), xyz_km("lat", "lon")))
+
+    def side(user: str, name: str) -> list[Column]:
+        own = [F.col("user_id").alias(user), *[F.col(c).alias(f"{name}_{c}") for c in ("lat", "lon", *payload)]]
+        return [*own, *[F.col(c).alias(f"k_{c}") for c in same]]
+
+    left = points.select(*side("user_left", "l"), *[F.floor(v / (2 * reach)).alias(c) for c, v in axes.items()])
+    right = points
+    for cell, v in axes.items():
+        right = right.withColumn(cell, F.explode(F.sequence(F.floor((v - reach) / (2 * reach)), F.floor((v + reach) / (2 * reach)))))
+    right = right.select(*side("user_right", "r"), *axes)
+    return (
+        left.join(right, [*axes, *[f"k_{c}" for c in same]])
+        .where(F.col("user_left") < F.col("user_right"))
+        .withColumn("km", haversine_km("l_lat", "l_lon", "r_lat", "r_lon"))
         .where(F.col("km") <= F.lit(float(max_km)))
-        .select("user_left", "user_right", "km", *[F.col(f"k_{c}").alias(c) for c in same])
+        .select(
+            "user_left", "user_right", "km", *[F.col(f"k_{c}").alias(c) for c in same], *[f"{s}_{c}" for s in "lr" for c in payload]
+        )
     )
-    if not payload:
-        return near
-    # Wide columns join the pairs found, not the 27 copies of every position.
-    for user, side in (("user_left", "l"), ("user_right", "r")):
-        near = near.join(points.select(F.col("user_id").alias(user), *[F.col(c).alias(f"{side}_{c}") for c in payload]), user)
-    return near
 
 
 def nearby_pairs(pairs: DataFrame, positions: DataFrame, max_km: float = 1.0) -> DataFrame:

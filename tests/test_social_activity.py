@@ -139,3 +139,10 @@ def test_registration_flags_one_per_user_and_helpers(spark):
     assert near.exceptAll(grid).count() == 0
     one = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
     assert round(great_circle_distance(one, "a", "b", "c", "d").first()["dist"], 3) == 111.195
+
+
+def test_conditions_on_pairs_are_checked_where_pairs_are_found(spark):
+    points = spark.createDataFrame([(1, 0.0, 0.0, [5]), (2, 0.0, 0.001, [5]), (3, 0.0, 0.002, [6])], "user_id long, lat double, lon double, channels array<long>")
+    near = social.pairs_within(points, payload=("channels",)).where(F.arrays_overlap("l_channels", "r_channels"))
+    assert [(r["user_left"], r["user_right"]) for r in near.collect()] == [(1, 2)]
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
