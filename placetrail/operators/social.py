@@ -25,6 +25,12 @@ from placetrail.operators.events import actor_col, actor_rows, event_time_col
 # Smallest cube side in km; keeps the grid finite for a zero radius.
 MIN_CELL_KM = 1e-3
 
+# Members of a channel in one place above which its pairs are not compared with those of other channels.
+CROWDED_CHANNEL = 200
+
+# Members of a channel in one place that are paired in one step, on average.
+PAIRED_MEMBERS = 2000
+
 
 def last_position(events_city: DataFrame, skip_unlocated: bool = False) -> DataFrame:
     """Each user's position at their latest row of any type.
@@ -295,21 +301,47 @@ def recommendation_outcomes(events_city: DataFrame, max_km: float = 1.0) -> Data
     )
 
 
-def candidate_pairs(memberships: DataFrame, users: DataFrame) -> DataFrame:
+def _pairs_of_members(members: DataFrame) -> DataFrame:
+    """Pairs of users with one channel and place, once for each such channel that is not ruled out.
+
+    The members of a channel and place are cut into blocks, and every two blocks
+    are paired by themselves. Pairs with a channel in ``crowded`` in common belong
+    to that channel, the smallest if there are several.
+    """
+    spread = members.withColumn("_k", F.pmod(F.xxhash64("user_id"), F.ceil(F.col("n") / PAIRED_MEMBERS)))
+    key = ["channel_id", "act_city", "_i", "_j"]
+    blocks = F.ceil(F.col("n") / PAIRED_MEMBERS)
+    left = spread.withColumns({"_i": F.col("_k"), "_j": F.explode(F.sequence("_k", blocks - 1))})
+    right = spread.withColumns({"_j": F.col("_k"), "_i": F.explode(F.sequence(F.lit(0).cast("long"), "_k"))})
+    u, v = F.col("l_user"), F.col("r_user")
+    return (
+        left.select(*key, F.col("user_id").alias("l_user"), F.col("crowded").alias("l_crowded"))
+        .join(right.select(*key, F.col("user_id").alias("r_user"), F.col("crowded").alias("r_crowded")), key)
+        .where((u < v) | ((u > v) & (F.col("_i") < F.col("_j"))))
+        .where(~F.arrays_overlap("l_crowded", "r_crowded"))
+        .select(F.least(u, v).alias("user_left"), F.greatest(u, v).alias("user_right"), F.col("act_city").alias("zone_id"))
+    )
+
+
+def candidate_pairs(memberships: DataFrame, users: DataFrame, crowd: int = CROWDED_CHANNEL) -> DataFrame:
     """Unordered pairs of users with a common channel and the same current place.
 
-    Members are keyed by (channel, place) and self-joined with
-    user_left < user_right; pairs sharing several channels collapse in a
-    map-side distinct. Columns: user_left, user_right, zone_id.
+    ``memberships`` has each user and channel once. Pairs sharing several
+    channels are given once: those found in channels with more than ``crowd``
+    members in a place, nearly all, are told apart where they are found, and only
+    the others are compared with each other. Columns: user_left, user_right, zone_id.
     """
     members = memberships.join(users.select("user_id", "act_city"), "user_id")
-    left = members.select(F.col("user_id").alias("user_left"), "channel_id", "act_city")
-    right = members.select(F.col("user_id").alias("user_right"), "channel_id", "act_city")
+    sizes = members.groupBy("channel_id", "act_city").agg(F.count(F.lit(1)).alias("n"))
+    sized = members.join(sizes, ["channel_id", "act_city"])
+    crowded = sized.where(F.col("n") > crowd)
+    theirs = crowded.groupBy("user_id").agg(F.collect_list("channel_id").alias("crowded"))
+    smaller = F.filter("crowded", lambda c: c < F.col("channel_id"))
+    few = sized.where(F.col("n") <= crowd).join(theirs, "user_id", "left")
     return (
-        left.join(right, ["channel_id", "act_city"])
-        .where(F.col("user_left") < F.col("user_right"))
-        .select("user_left", "user_right", F.col("act_city").alias("zone_id"))
+        _pairs_of_members(few.withColumn("crowded", F.coalesce("crowded", F.array().cast("array<bigint>"))))
         .distinct()
+        .unionByName(_pairs_of_members(crowded.join(theirs, "user_id").withColumn("crowded", smaller)))
     )
 
 

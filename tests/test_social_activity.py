@@ -146,3 +146,24 @@ def test_conditions_on_pairs_are_checked_where_pairs_are_found(spark):
     near = social.pairs_within(points, payload=("channels",)).where(F.arrays_overlap("l_channels", "r_channels"))
     assert [(r["user_left"], r["user_right"]) for r in near.collect()] == [(1, 2)]
     assert near._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_pairs_in_crowded_channels_are_given_once(spark, monkeypatch):
+    import itertools
+    import random
+
+    monkeypatch.setattr(social, "PAIRED_MEMBERS", 4)
+    rng = random.Random(3)
+    place = {u: rng.choice("AB") for u in range(40)}
+    joined = {(u, c) for u in place for c in range(12) if rng.random() < (0.6 if c in (3, 7) else 0.1)}
+    expected = {
+        (u, v, place[u])
+        for u, v in itertools.combinations(place, 2)
+        if place[u] == place[v] and any((u, c) in joined and (v, c) in joined for c in range(12))
+    }
+    memberships = spark.createDataFrame(sorted(joined), "user_id long, channel_id long")
+    users = spark.createDataFrame(sorted(place.items()), "user_id long, act_city string")
+    for crowd in (0, 5, 100):
+        found = [tuple(r) for r in social.candidate_pairs(memberships, users, crowd=crowd).collect()]
+        assert len(found) == len(set(found))
+        assert set(found) == expected
