@@ -13,6 +13,7 @@ are then checked on that much smaller set.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from placetrail.functions.geo import chord_km_for_arc, haversine_km, xyz_km
 from placetrail.functions.times import epoch_micros, utc_day, week_start
 from placetrail.operators.channels import channel_memberships, message_edges
 from placetrail.operators.events import actor_col, actor_rows, event_time_col
+from placetrail.sources.tables import materialize
 
 # Smallest cube side in km; keeps the grid finite for a zero radius.
 MIN_CELL_KM = 1e-3
@@ -180,10 +182,38 @@ def _channel_sets(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("user_id").agg(F.array_sort(F.collect_set("channel_id")).alias("channels"))
 
 
+def _alike(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """Pairs whose users have an element in common in every array of ``traits``, which has one row per user_id."""
+    arrays, columns = [c for c in traits.columns if c != "user_id"], pairs.columns
+    for user, side in (("user_left", "l"), ("user_right", "r")):
+        pairs = pairs.join(traits.select(F.col("user_id").alias(user), *[F.col(c).alias(f"{side}_{c}") for c in arrays]), user)
+    return pairs.where(reduce(Column.__and__, [F.arrays_overlap(f"l_{c}", f"r_{c}") for c in arrays])).select(*columns)
+
+
+def _partners(pairs: DataFrame, *carry: str) -> DataFrame:
+    """Each pair of ``pairs`` in the list of one of its users, the one with fewer pairs.
+
+    So no list gets long, even if one user has a pair with everyone.
+    Columns: user_id, partners (array of structs: user, and the ``carry`` columns).
+    """
+    pairs = materialize(pairs)
+    known = pairs.select(F.explode(F.array("user_left", "user_right")).alias("user")).groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    for user, n in (("user_left", "l_n"), ("user_right", "r_n")):
+        pairs = pairs.join(known.select(F.col("user").alias(user), F.col("n").alias(n)), user)
+    left_has_fewer = F.col("l_n") <= F.col("r_n")
+    partner = F.when(left_has_fewer, F.col("user_right")).otherwise(F.col("user_left")).alias("user")
+    return pairs.groupBy(F.when(left_has_fewer, F.col("user_left")).otherwise(F.col("user_right")).alias("user_id")).agg(
+        F.collect_list(F.struct(partner, *carry)).alias("partners")
+    )
+
+
+def _contacts(events: DataFrame) -> DataFrame:
+    return message_edges(events).select(F.col("user_a").alias("user_left"), F.col("user_b").alias("user_right"))
+
+
 def exclude_contacts(pairs: DataFrame, events: DataFrame) -> DataFrame:
     """Drop pairs with a message between the two users in either direction."""
-    edges = message_edges(events).select(F.col("user_a").alias("user_left"), F.col("user_b").alias("user_right"))
-    return pairs.join(edges, ["user_left", "user_right"], "left_anti")
+    return pairs.join(_contacts(events), ["user_left", "user_right"], "left_anti")
 
 
 def _run_time(processed_at: _dt.datetime | None) -> Column:
@@ -306,7 +336,8 @@ def _pairs_of_members(members: DataFrame) -> DataFrame:
 
     The members of a channel and place are cut into blocks, and every two blocks
     are paired by themselves. Pairs with a channel in ``crowded`` in common belong
-    to that channel, the smallest if there are several.
+    to that channel, the smallest if there are several. A pair is left out if one
+    user is among the ``apart`` of the other.
     """
     spread = members.withColumn("_k", F.pmod(F.xxhash64("user_id"), F.ceil(F.col("n") / PAIRED_MEMBERS)))
     key = ["channel_id", "act_city", "_i", "_j"]
@@ -314,24 +345,36 @@ def _pairs_of_members(members: DataFrame) -> DataFrame:
     left = spread.withColumns({"_i": F.col("_k"), "_j": F.explode(F.sequence("_k", blocks - 1))})
     right = spread.withColumns({"_j": F.col("_k"), "_i": F.explode(F.sequence(F.lit(0).cast("long"), "_k"))})
     u, v = F.col("l_user"), F.col("r_user")
+    carried = {"user_id": "user", "crowded": "crowded", "apart": "apart"}
     return (
-        left.select(*key, F.col("user_id").alias("l_user"), F.col("crowded").alias("l_crowded"))
-        .join(right.select(*key, F.col("user_id").alias("r_user"), F.col("crowded").alias("r_crowded")), key)
+        left.select(*key, *[F.col(c).alias(f"l_{n}") for c, n in carried.items()])
+        .join(right.select(*key, *[F.col(c).alias(f"r_{n}") for c, n in carried.items()]), key)
         .where((u < v) | ((u > v) & (F.col("_i") < F.col("_j"))))
         .where(~F.arrays_overlap("l_crowded", "r_crowded"))
+        .where(~F.array_contains("l_apart", v) & ~F.array_contains("r_apart", u))
         .select(F.least(u, v).alias("user_left"), F.greatest(u, v).alias("user_right"), F.col("act_city").alias("zone_id"))
     )
 
 
-def candidate_pairs(memberships: DataFrame, users: DataFrame, crowd: int = CROWDED_CHANNEL) -> DataFrame:
+def candidate_pairs(
+    memberships: DataFrame, users: DataFrame, crowd: int = CROWDED_CHANNEL, without: DataFrame | None = None
+) -> DataFrame:
     """Unordered pairs of users with a common channel and the same current place.
 
     ``memberships`` has each user and channel once. Pairs sharing several
     channels are given once: those found in channels with more than ``crowd``
     members in a place, nearly all, are told apart where they are found, and only
-    the others are compared with each other. Columns: user_left, user_right, zone_id.
+    the others are compared with each other. Pairs in ``without`` (user_left,
+    user_right) are left out where they would be found, so that no pair is shuffled
+    to look it up. Columns: user_left, user_right, zone_id.
     """
-    members = memberships.join(users.select("user_id", "act_city"), "user_id")
+    nobody = F.array().cast("array<bigint>")
+    members = memberships.join(users.select("user_id", "act_city"), "user_id").withColumn("apart", nobody)
+    if without is not None:
+        members = materialize(members.drop("apart"))
+        traits = members.groupBy("user_id").agg(F.collect_set("act_city").alias("cities"), F.collect_set("channel_id").alias("channels"))
+        apart = _partners(_alike(without, traits)).select("user_id", F.col("partners.user").alias("apart"))
+        members = members.join(apart, "user_id", "left").withColumn("apart", F.coalesce("apart", nobody))
     sizes = members.groupBy("channel_id", "act_city").agg(F.count(F.lit(1)).alias("n"))
     sized = members.join(sizes, ["channel_id", "act_city"])
     crowded = sized.where(F.col("n") > crowd)
@@ -345,9 +388,9 @@ def candidate_pairs(memberships: DataFrame, users: DataFrame, crowd: int = CROWD
     )
 
 
-def uncontacted_pairs(candidates: DataFrame, events: DataFrame) -> DataFrame:
+def uncontacted_pairs(memberships: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
     """Candidate pairs with no message between the two users at any time."""
-    return exclude_contacts(candidates, events)
+    return candidate_pairs(memberships, users, without=_contacts(events))
 
 
 def shared_channel_counts(recommendations: DataFrame, memberships: DataFrame) -> DataFrame:

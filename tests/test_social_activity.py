@@ -167,3 +167,19 @@ def test_pairs_in_crowded_channels_are_given_once(spark, monkeypatch):
         found = [tuple(r) for r in social.candidate_pairs(memberships, users, crowd=crowd).collect()]
         assert len(found) == len(set(found))
         assert set(found) == expected
+
+
+def test_contacts_are_left_out_where_pairs_are_found(spark):
+    # Everyone is in two channels of one place; user 1 has written to all but user 6.
+    members = spark.createDataFrame([(u, c) for u in range(1, 7) for c in (1, 2)], "user_id long, channel_id long")
+    users = spark.createDataFrame([(u, "A") for u in range(1, 7)], "user_id long, act_city string")
+    at = "2024-01-01 00:00:00"
+    sent = [(1, 2), (3, 1), (1, 4), (1, 5), (5, 4), (2, 2), (6, None), (3, 9)]
+    events = R.events(spark, [(i, R.message(a, at, to=b, msg_id=i), "message", 0.0, 0.0, "2024-01-01") for i, (a, b) in enumerate(sent)])
+    wanted = {(a, b) for a in range(1, 7) for b in range(a + 1, 7)} - {(1, 2), (1, 3), (1, 4), (1, 5), (4, 5)}
+    for crowd in (0, 100):
+        got = social.candidate_pairs(members, users, crowd, social._contacts(events)).collect()
+        assert sorted(r[:2] for r in got) == sorted(wanted)
+    found = social.uncontacted_pairs(members, users, events)
+    assert sorted(r[:2] for r in found.collect()) == sorted(wanted)
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
