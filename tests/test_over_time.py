@@ -75,6 +75,12 @@ def test_outcomes_equal_the_suggestions_of_each_monday(events_city):
     assert sum(s for s, _ in want.values()) > sum(m for _, m in want.values()) > 0
 
 
+def test_outcomes_are_counted_where_pairs_are_found(events_city):
+    plan = social.recommendation_outcomes(events_city)._jdf.queryExecution().optimizedPlan().toString()
+    # One join finds the pairs, the other adds Mondays without any.
+    assert plan.count("Join ") == 2
+
+
 @pytest.mark.parametrize("max_km, max_minutes", [(1.0, 30), (0.2, 600)])
 def test_encounters_equal_all_pairs(events_city, max_km, max_minutes):
     seen = normalize_events(events_city).where("user_id is not null and ts is not null and lat is not null").select("user_id", "ts", "lat", "lon")
