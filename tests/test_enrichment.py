@@ -84,6 +84,15 @@ def test_much_repeated_payload_gives_one_row(spark):
     assert sorted(r["first"] for r in found.collect()) == [1, 50]
 
 
+@pytest.mark.parametrize("limit, shuffled", [(0, 10), (10, 4)])
+def test_only_rows_with_copies_are_shuffled(spark, limit, shuffled):
+    rows = [(i, R.reaction(i, "2024-01-02 10:00:00"), "reaction", 0.0, 0.1, "2024-01-02") for i in range(1, 9)]
+    marked = enrich._told_apart(R.events(spark, [*rows, (9, *rows[0][1:]), (0, *rows[1][1:])]), limit)
+    assert marked.count() == 10 and marked.where("_copied").count() == shuffled
+    found = enrich._survivors(marked, F.struct("event_id"))
+    assert sorted(r["s"]["event_id"] for r in found.collect()) == [0, 1, 3, 4, 5, 6, 7, 8]
+
+
 def test_sample_is_repeatable_and_monotone(spark):
     ev = spark.range(20000).select(F.col("id").alias("event_id"))
     small = {r[0] for r in enrich.sample_events(ev, 0.05, 7).collect()}
