@@ -15,6 +15,7 @@ from placetrail.functions.geo import haversine_km
 from placetrail.functions.times import epoch_micros, local_wall_clock, utc_day, week_start
 from placetrail.operators.events import placed_rows, with_actor_and_time
 from placetrail.operators.sequence import DEFAULT_HOT_ROWS, with_previous
+from placetrail.sources.tables import materialize
 
 DEFAULT_HOME_DAYS = 27
 
@@ -123,11 +124,13 @@ def user_mart(
     """One row per user with a placed row: current place, home, visits, local time.
 
     Columns: user_id, act_city, home_city (NULL without a home),
-    travel_count, travel_array, local_time.
+    travel_count, travel_array, local_time. The events are read, and their times
+    parsed, once.
     """
-    current = current_city(events_city).select("user_id", "act_city", "local_time")
-    home = home_city(events_city, min_days).select("user_id", "home_city")
-    travel = travel_history(events_city, hot_rows=hot_rows)
+    rows = materialize(placed_rows(events_city).select("user_id", "event_id", "ts", "city", "timezone"))
+    current = current_city(rows).select("user_id", "act_city", "local_time")
+    home = home_city(rows, min_days).select("user_id", "home_city")
+    travel = travel_history(rows, hot_rows=hot_rows)
     return (
         current.join(home, "user_id", "left")
         .join(travel, "user_id", "left")

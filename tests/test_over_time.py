@@ -119,6 +119,10 @@ def test_channels_come_from_users_nearby(spark):
     assert _rows(social.channel_recommendations(nearby, members)) == [(1, 10, 2), (2, 11, 1)]
 
 
+def test_user_mart_reads_the_events_once(events_city):
+    assert "message_from" not in mobility.user_mart(events_city)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_changes_lead_from_the_old_suggestions_to_the_new(spark, tmp_path):
     root, at = str(tmp_path), dt.datetime(2024, 3, 1)
     path = {t: refresh.table_path(root, t) for t in ("events_city", "dm_user", "dm_rec_sys")}
