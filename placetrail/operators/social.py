@@ -33,6 +33,13 @@ CROWDED_CHANNEL = 200
 # Members of a channel in one place that are paired in one step, on average.
 PAIRED_MEMBERS = 2000
 
+# Users of one cube that are compared with those around it in one step, on average.
+NEIGHBOURS_AT_ONCE = 200
+
+# Users brought to such steps in one task, on average, and the largest number of tasks.
+NEIGHBOURS_A_TASK = 5_000
+MOST_TASKS = 2000
+
 
 def last_position(events_city: DataFrame, skip_unlocated: bool = False) -> DataFrame:
     """Each user's position at their latest row of any type.
@@ -178,6 +185,44 @@ def channel_recommendations(nearby: DataFrame, memberships: DataFrame) -> DataFr
     )
 
 
+def channels_nearby(positions: DataFrame, memberships: DataFrame, max_km: float = 1.0) -> DataFrame:
+    """:func:`channel_recommendations` for all users at most ``max_km`` apart.
+
+    Users go to their own cube, and those around it are brought there with their
+    channels. So channels are counted where users meet, and neither pairs nor the
+    channels of pairs are shuffled. Crowded cubes are split by user.
+    """
+    reach = _cell_size(max_km)
+    axes = dict(zip(("_cx", "_cy", "_cz"), xyz_km("lat", "lon")))
+    points = materialize(positions.select("user_id", "lat", "lon").join(_channel_sets(memberships), "user_id", "left"))
+    own = points.select(
+        F.col("user_id").alias("to"),
+        F.col("lat").alias("l_lat"),
+        F.col("lon").alias("l_lon"),
+        F.coalesce("channels", F.array().cast("array<bigint>")).alias("joined"),
+        *[F.floor(v / (2 * reach)).alias(c) for c, v in axes.items()],
+    )
+    near = points.where("channels is not null")
+    for cell, v in axes.items():
+        near = near.withColumn(cell, F.explode(F.sequence(F.floor((v - reach) / (2 * reach)), F.floor((v + reach) / (2 * reach)))))
+    sizes = own.groupBy(*axes).agg(F.ceil(F.count(F.lit(1)) / NEIGHBOURS_AT_ONCE).alias("parts"))
+    sizes = materialize(sizes.join(near.groupBy(*axes).agg(F.count(F.lit(1)).alias("around")), [*axes]))
+    work = sizes.agg(F.sum(F.col("parts") * F.col("around"))).first()[0] or 0
+    tasks = min(MOST_TASKS, 1 + work // NEIGHBOURS_A_TASK)
+    key = [*axes, "_part"]
+    own = own.join(sizes, [*axes]).withColumn("_part", F.pmod(F.xxhash64("to"), "parts")).repartition(tasks, *key)
+    near = near.join(sizes, [*axes]).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).repartition(tasks, *key)
+    return (
+        own.select(*key, "to", "l_lat", "l_lon", "joined")
+        .join(near.select(*key, "user_id", "lat", "lon", "channels").hint("merge"), key)
+        .where((F.col("to") != F.col("user_id")) & (haversine_km("l_lat", "l_lon", "lat", "lon") <= F.lit(float(max_km))))
+        .select(*key, "to", F.explode(F.array_except("channels", "joined")).alias("channel_id"))
+        .groupBy(*key, "to", "channel_id")
+        .agg(F.count(F.lit(1)).alias("nearby_members"))
+        .select(F.col("to").alias("user_id"), "channel_id", "nearby_members")
+    )
+
+
 def _channel_sets(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("user_id").agg(F.array_sort(F.collect_set("channel_id")).alias("channels"))
 

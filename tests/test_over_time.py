@@ -119,6 +119,21 @@ def test_channels_come_from_users_nearby(spark):
     assert _rows(social.channel_recommendations(nearby, members)) == [(1, 10, 2), (2, 11, 1)]
 
 
+def test_channels_are_counted_where_users_meet(spark, monkeypatch):
+    monkeypatch.setattr(social, "NEIGHBOURS_AT_ONCE", 3)
+    monkeypatch.setattr(social, "NEIGHBOURS_A_TASK", 10)
+    rnd = random.Random(5)
+    users = [(u, rnd.uniform(-0.01, 0.01), (rnd.uniform(-0.01, 0.01) + 360) % 360 - 180 * (u % 2)) for u in range(60)]
+    positions = spark.createDataFrame(users, "user_id long, lat double, lon double")
+    joined = {(rnd.randrange(70), rnd.randrange(8)) for _ in range(90)}
+    members = spark.createDataFrame(sorted(joined), "user_id long, channel_id long")
+    got = social.channels_nearby(positions, members)
+    want = _rows(social.channel_recommendations(social.nearby_users(positions), members))
+    assert _rows(got) == want and len(want) > 50
+    # The counts need no shuffle of their own after the join.
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[0]
+
+
 def test_user_mart_reads_the_events_once(events_city):
     assert "message_from" not in mobility.user_mart(events_city)._jdf.queryExecution().optimizedPlan().toString()
 
